@@ -164,5 +164,6 @@ def feature_slots(spark: SparkSession, labels: dict[str, list[str]]) -> DataFram
     """Meaning of each position of the wide feature vector."""
     rows = [(i, c, None) for i, c in enumerate(WIDE_NUMERIC_FEATURES)]
     for c in WIDE_BLOCK_COLUMNS:
-        rows += [(len(rows), c, v) for v in labels[c]]
+        for v in labels[c]:
+            rows.append((len(rows), c, v))
     return spark.createDataFrame(rows, "slot int, source string, category string")
