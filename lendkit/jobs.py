@@ -39,8 +39,15 @@ def _history_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history_text(spark, table_path(data_dir, "history_text"))
 
 
+def _parsed_text(spark: SparkSession, data_dir: str) -> str:
+    """Parse the text history once into a work folder; returns the folder."""
+    path = new_work_dir(spark, "history_text_load")
+    text.write_parsed_history(_history_text(spark, data_dir), path)
+    return path
+
+
 def _loaded_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.load_history_text(_history_text(spark, data_dir))
+    return text.read_loaded_history(spark, _parsed_text(spark, data_dir))
 
 
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,16 +315,12 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed history from the text export; writes it and quarantines unparsable rows."""
-    raw = _history_text(spark, data_dir)
-    out = new_work_dir(spark, "history_text_load")
-    text.history_text_rejects(raw).write.parquet(f"{out}/rejects")
-    text.load_history_text(raw).write.parquet(f"{out}/history")
-    return spark.read.parquet(f"{out}/history")
+    return text.read_loaded_history(spark, _parsed_text(spark, data_dir))
 
 
 def history_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text rows the typed load sets aside, with the failing field and its text."""
-    return text.history_text_rejects(_history_text(spark, data_dir))
+    return text.read_rejected_history(spark, _parsed_text(spark, data_dir))
 
 
 def na_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

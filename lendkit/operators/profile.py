@@ -64,10 +64,31 @@ def value_cells(df: DataFrame, cols: list[str]) -> DataFrame:
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows per distinct value of each column, NULL as its own value.
 
-    Values are text (integers in plain decimal); ``sort_key`` carries the numeric
-    value of numeric columns so callers can order them numerically.
+    One ``GROUPING SETS`` aggregation (one set per column) counts every column in a
+    single scan; ``grouping_id`` tells which column a group belongs to, so a NULL
+    value is its own group.  Values are text (integers in plain decimal);
+    ``sort_key`` carries the numeric value of numeric columns for numeric ordering.
     """
-    return value_cells(df, cols).groupBy("column", "value", "sort_key").agg(F.count(F.lit(1)).alias("rows"))
+    n = len(cols)
+    full = (1 << n) - 1
+    gids = {c: full - (1 << (n - 1 - i)) for i, c in enumerate(cols)}
+    grouped = df.groupingSets([[F.col(c)] for c in cols], *[F.col(c) for c in cols]).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows")
+    )
+
+    def pick(expr_of) -> Column:
+        out = None
+        for c in cols:
+            cond = F.col("gid") == F.lit(gids[c])
+            out = F.when(cond, expr_of(c)) if out is None else out.when(cond, expr_of(c))
+        return out
+
+    return grouped.select(
+        pick(lambda c: F.lit(c)).alias("column"),
+        pick(lambda c: F.col(c).cast("string")).alias("value"),
+        pick(lambda c: F.col(c).cast("double") if _is_numeric(df, c) else F.lit(None).cast("double")).alias("sort_key"),
+        "rows",
+    )
 
 
 def max_frequency(counts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_sql, collect_labels, sorted_dictionary
 from lendkit.operators.impute import FillPlan, constant_fill, fit_mean_fill
+from lendkit.operators.partitioning import spread_for_training
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
     COMPACT_CODED_COLUMNS,
@@ -158,8 +159,8 @@ class ApprovalModel:
 def fit_approval_model(history: DataFrame, seed: int = 42, max_depth: int = 30) -> tuple[ApprovalModel, DataFrame]:
     """Fit the recipe and the forest on every row; returns the model and its training examples."""
     prep = fit_compact_preparation(history)
-    prepared = prep.assembler().transform(prep.prep_stage().transform(history))
-    training = prepared.withColumn("label", F.col(f"{LABEL_COLUMN}_code"))
+    coded = prep.prep_stage().transform(history).withColumn("label", F.col(f"{LABEL_COLUMN}_code"))
+    training = prep.assembler().transform(spread_for_training(coded, ["Loan_ID", *FEATURE_INPUTS, "label"]))
     forest = approval_forest(seed=seed, max_depth=max_depth).fit(training)
     model = ApprovalModel(PipelineModel([prep.prep_stage(), prep.assembler(), forest]), prep.label_labels())
     return model, training

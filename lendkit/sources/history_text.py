@@ -31,35 +31,30 @@ def parse_history_text(text: DataFrame, tokens: list[str] | None = None) -> Data
     """Typed history columns plus the first failing numeric field and its text.
 
     ``_reject_field`` is NULL for rows that load; otherwise it names the first numeric
-    column, in table order, whose text is not a number of the column's type.
+    column, in table order, whose text is not a number of the column's type.  The
+    work is split into projections (clean text, parsed number, pass flag, result) so
+    each regular expression runs once per field: Catalyst does not merge a projection
+    into the next when that would repeat a costly expression.
     """
     tokens = list(NA_TOKENS if tokens is None else tokens)
     types = {f.name: f.dataType for f in HISTORY_SCHEMA.fields}
     cleaned = text.select(*[_clean(c, tokens).alias(c) for c in HISTORY_COLUMNS])
+    numbers = cleaned.select("*", *[parse_decimal(F.col(c)).alias(f"{c}__d") for c in HISTORY_NUMERIC_COLUMNS])
 
-    typed: dict[str, Column] = {}
-    failures: list[tuple[str, Column]] = []
-    for name in HISTORY_COLUMNS:
-        if name not in HISTORY_NUMERIC_COLUMNS:
-            typed[name] = F.col(name)
-            continue
-        raw = F.col(name)
-        number = parse_decimal(raw)
-        if isinstance(types[name], T.IntegerType):
-            ok = number.isNotNull() & is_whole_int(number)
-            typed[name] = F.when(ok, number.cast("int"))
-        else:
-            ok = number.isNotNull()
-            typed[name] = number
-        failures.append((name, raw.isNotNull() & ~ok))
+    def passes(c: str) -> Column:
+        d = F.col(f"{c}__d")
+        return d.isNotNull() & is_whole_int(d) if isinstance(types[c], T.IntegerType) else d.isNotNull()
 
+    flagged = numbers.select(
+        "*", *[(F.col(c).isNotNull() & ~passes(c)).alias(f"{c}__fail") for c in HISTORY_NUMERIC_COLUMNS]
+    )
+    failures = [(c, F.col(f"{c}__fail")) for c in HISTORY_NUMERIC_COLUMNS]
     field = reduce(lambda acc, nf: acc.when(nf[1], F.lit(nf[0])), failures[1:], F.when(failures[0][1], F.lit(failures[0][0])))
     value = reduce(lambda acc, nf: acc.when(nf[1], F.col(nf[0])), failures[1:], F.when(failures[0][1], F.col(failures[0][0])))
-    return cleaned.select(
-        *[typed[c].cast(types[c]).alias(c) for c in HISTORY_COLUMNS],
-        field.alias(REJECT_FIELD),
-        value.alias(REJECT_VALUE),
-    )
+    typed = [
+        F.col(f"{c}__d").cast(types[c]).alias(c) if c in HISTORY_NUMERIC_COLUMNS else F.col(c) for c in HISTORY_COLUMNS
+    ]
+    return flagged.select(*typed, field.alias(REJECT_FIELD), value.alias(REJECT_VALUE))
 
 
 def load_history_text(text: DataFrame, tokens: list[str] | None = None) -> DataFrame:
@@ -68,6 +63,37 @@ def load_history_text(text: DataFrame, tokens: list[str] | None = None) -> DataF
     return parsed.where(F.col(REJECT_FIELD).isNull()).select(*HISTORY_COLUMNS)
 
 
+STATUS = "load_status"
+
+
+def write_parsed_history(text: DataFrame, path: str, tokens: list[str] | None = None) -> None:
+    """Parse the text history once and write it, partitioned by load status.
+
+    ``load_status=loaded`` holds the typed rows and ``load_status=rejected`` the rows
+    set aside with their failing field.  Readers of either side prune to one folder,
+    so later passes (fills, dictionaries, examples) read typed columns instead of
+    re-parsing text; a filter on the parse result would otherwise be pushed below
+    the parse and repeat its regular expressions inside the predicate.
+    """
+    parsed = parse_history_text(text, tokens)
+    status = F.when(F.col(REJECT_FIELD).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+    parsed.withColumn(STATUS, status).write.mode("overwrite").partitionBy(STATUS).parquet(path)
+
+
+def read_loaded_history(spark, path: str) -> DataFrame:
+    """Typed rows written by ``write_parsed_history``."""
+    return spark.read.parquet(path).where(F.col(STATUS) == "loaded").select(*HISTORY_COLUMNS)
+
+
+def read_rejected_history(spark, path: str) -> DataFrame:
+    """Rows set aside by ``write_parsed_history``: Loan_ID, field and its text."""
+    return (
+        spark.read.parquet(path)
+        .where(F.col(STATUS) == "rejected")
+        .select("Loan_ID", F.col(REJECT_FIELD).alias("field"), F.col(REJECT_VALUE).alias("value"))
+    )
+
+
 def history_text_rejects(text: DataFrame, tokens: list[str] | None = None) -> DataFrame:
     """Rows the typed load sets aside: Loan_ID, failing field and its stripped text."""
     parsed = parse_history_text(text, tokens)
