@@ -52,7 +52,8 @@ def parse_history_text(text: DataFrame, tokens: list[str] | None = None) -> Data
     field = reduce(lambda acc, nf: acc.when(nf[1], F.lit(nf[0])), failures[1:], F.when(failures[0][1], F.lit(failures[0][0])))
     value = reduce(lambda acc, nf: acc.when(nf[1], F.col(nf[0])), failures[1:], F.when(failures[0][1], F.col(failures[0][0])))
     typed = [
-        F.col(f"{c}__d").cast(types[c]).alias(c) if c in HISTORY_NUMERIC_COLUMNS else F.col(c) for c in HISTORY_COLUMNS
+        F.when(~F.col(f"{c}__fail"), F.col(f"{c}__d")).try_cast(types[c]).alias(c) if c in HISTORY_NUMERIC_COLUMNS else F.col(c)
+        for c in HISTORY_COLUMNS
     ]
     return flagged.select(*typed, field.alias(REJECT_FIELD), value.alias(REJECT_VALUE))
 
