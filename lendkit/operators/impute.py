@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendkit.operators.profile import column_means, column_modes, value_counts
+from lendkit.operators.profile import column_means, value_counts
 from lendkit.sqltext import ident, literal
 
 
@@ -111,8 +111,23 @@ def fit_mean_fill(df: DataFrame, cols: list[str], truncate: bool = True) -> Fill
 
 
 def fit_mode_fill(spark: SparkSession, df: DataFrame, cols: list[str]) -> FillPlan:
-    """Fill with the most frequent present value; ties go to the smallest value."""
-    modes = {r["column"]: r["mode"] for r in column_modes(spark, value_counts(df, cols), cols).collect()}
+    """Fill with the most frequent present value; ties go to the smallest value.
+
+    One job: grouped counts of all columns, then the best value per column; only one
+    row per column comes back.  A column without a present value gets no fill.
+    """
+    best = (
+        value_counts(df, cols)
+        .where(F.col("value").isNotNull())
+        .groupBy("column")
+        .agg(
+            F.min_by(
+                F.col("value"),
+                F.struct((-F.col("rows")).alias("r"), F.coalesce(F.col("sort_key"), F.lit(0.0)).alias("k"), F.col("value").alias("v")),
+            ).alias("mode")
+        )
+    )
+    modes = {r["column"]: r["mode"] for r in best.collect()}
     fills = []
     for c in cols:
         text = modes.get(c)

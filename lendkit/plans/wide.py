@@ -13,9 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,17 +126,19 @@ class WidePreparation:
     def examples(self, clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Labelled feature arrays of cleaned rows with every input present.
 
-        Rows whose label is not in the dictionary (possible when the dictionary was
-        fitted on other rows) are left out too.
+        The array is one codegen'd expression built from the same slot definitions
+        as the saved pipeline's assembler.  Rows whose label is not in the dictionary
+        (possible when the dictionary was fitted on other rows) are left out too.
         """
         complete = clean.where(complete_condition(clean)).withColumn("label", self.label()).where(F.col("label").isNotNull())
-        prep = PipelineModel(self._row_stages())
-        out = prep.transform(complete)
-        return out.select("Loan_ID", vector_to_array("features").alias("features"), "label", *(keep or []))
+        return complete.select("Loan_ID", F.expr(feature_array_sql(self.labels)).alias("features"), "label", *(keep or []))
 
-    def _row_stages(self) -> list:
-        """Stages from already cleaned rows (fills and derived columns present) to features."""
-        return [SQLTransformer(statement=f"SELECT *, {feature_sql(self.labels)} FROM __THIS__"), self.stages()[1]]
+
+def feature_array_sql(labels: dict[str, list[str]]) -> str:
+    """The wide feature vector of a cleaned row as one SQL array expression."""
+    numbers = [f"CAST({ident(c)} AS DOUBLE)" for c in WIDE_NUMERIC_FEATURES]
+    slots = [one_hot_slot_sql(c, v) for c in WIDE_BLOCK_COLUMNS for v in labels[c]]
+    return "array(" + ", ".join(numbers + slots) + ")"
 
 
 def fit_wide_preparation(spark: SparkSession, history: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> WidePreparation:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendkit.functions.text import is_na_token, is_whole_int, parse_decimal, strip
+from lendkit.operators.partitioning import ensure_parallelism
 from lendkit.schema import HISTORY_COLUMNS, HISTORY_NUMERIC_COLUMNS, HISTORY_SCHEMA, NA_TOKENS
 
 REJECT_FIELD = "_reject_field"
@@ -76,7 +77,7 @@ def write_parsed_history(text: DataFrame, path: str, tokens: list[str] | None =
     re-parsing text; a filter on the parse result would otherwise be pushed below
     the parse and repeat its regular expressions inside the predicate.
     """
-    parsed = parse_history_text(text, tokens)
+    parsed = parse_history_text(ensure_parallelism(text), tokens)
     status = F.when(F.col(REJECT_FIELD).isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     parsed.withColumn(STATUS, status).write.mode("overwrite").partitionBy(STATUS).parquet(path)
 
