@@ -168,6 +168,11 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_values(profile.value_counts(_history(spark, data_dir), MODE_COLUMNS), 20)
 
 
+def approval_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval share of past applications by property area, education and credit history."""
+    return profile.approval_rates(_history(spark, data_dir), ["Property_Area", "Education", "Credit_History"])
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows of the loan history in a total order."""
     return preview(_history(spark, data_dir), 5)

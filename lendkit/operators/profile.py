@@ -156,3 +156,19 @@ def missing_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     wide = df.agg(*[F.count_if(is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)])
     cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"m{i}").alias("missing")) for i, c in enumerate(cols)])
     return wide.select(F.explode(cells).alias("c")).select("c.column", "c.missing")
+
+
+def approval_rates(df: DataFrame, by: list[str], status: str = "Loan_Status", approved: str = "Y", rejected: str = "N") -> DataFrame:
+    """Applications, approvals, rejections and approval share per group (NULL is a group).
+
+    The share is approvals over approvals plus rejections; rows without a clear
+    status count as applications only.  One grouped aggregation, combined map-side.
+    """
+    s = F.col(status)
+    counts = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(s == F.lit(approved)).alias("approved"),
+        F.count_if(s == F.lit(rejected)).alias("rejected"),
+    )
+    decided = F.col("approved") + F.col("rejected")
+    return counts.withColumn("approval_share", F.try_divide(F.col("approved").cast("double"), decided.cast("double")))

@@ -401,6 +401,14 @@ SELECT application_id, [CAST(dep AS DOUBLE), inc, loanam, crehist, CAST(edu AS D
 FROM validated WHERE valid
 """
 
+APPROVAL_RATE_BY_SEGMENT_SQL = """
+SELECT Property_Area, Education, Credit_History, count(*) AS applications,
+  count(*) FILTER (WHERE Loan_Status = 'Y') AS approved, count(*) FILTER (WHERE Loan_Status = 'N') AS rejected,
+  CASE WHEN count(*) FILTER (WHERE Loan_Status IN ('Y', 'N')) > 0
+       THEN count(*) FILTER (WHERE Loan_Status = 'Y') / count(*) FILTER (WHERE Loan_Status IN ('Y', 'N')) END AS approval_share
+FROM loan_history GROUP BY Property_Area, Education, Credit_History
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "complete_rows": COMPLETE_ROWS_SQL,
     "graduate_rows": GRADUATE_ROWS_SQL,
@@ -441,4 +449,5 @@ ORACLE_SQL: dict[str, str] = {
     "preview_rows": PREVIEW_ROWS_SQL,
     "na_token_counts": NA_TOKEN_COUNTS_SQL,
     "history_text_rejects": HISTORY_TEXT_REJECTS_SQL,
+    "approval_rate_by_segment": APPROVAL_RATE_BY_SEGMENT_SQL,
 }

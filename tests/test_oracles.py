@@ -47,6 +47,7 @@ JOBS = {
     "preview_rows": jobs.preview_rows,
     "na_token_counts": jobs.na_token_counts,
     "history_text_rejects": jobs.history_text_rejects,
+    "approval_rate_by_segment": jobs.approval_rate_by_segment,
 }
 
 
