@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread_for_training(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over ``partitions`` tasks and sort inside each one.
+    """Spread rows over ``partitions`` tasks by content and sort inside each one.
 
     Small or few input files arrive as one partition, which would train on a single
-    core.  Round-robin repartitioning balances rows even when one key or one group
-    of copies holds a large share of the table (hash partitioning would not), and
-    the in-partition sort gives seeded samplers (bootstrap, subsampling) the same
-    row order on every run.  The default is the context's default parallelism.
+    core.  Rows are placed by a hash of their content, so the layout, and with it
+    every seeded sampler (bootstrap, subsampling), is the same on every run however
+    the input files were split.  Identical rows are first counted (combined
+    map-side) and re-expanded with a copy number that joins the hash, so a group of
+    copies holding a large share of the table is still spread over all tasks.  The
+    default is the context's default parallelism.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n).sortWithinPartitions(*order_by)
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    return copies.repartition(n, *cols, "_copy").sortWithinPartitions(*order_by, "_copy").drop("_copy")
 
 
 def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:

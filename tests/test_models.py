@@ -103,3 +103,13 @@ def test_approval_forest_holdout(spark, small):
     r = jobs.approval_forest_auc(spark, small).collect()[0]
     assert 65 <= r.auc_pct <= 90
     assert r.train_rows + r.test_rows == load_history_text(read_history_text(spark, f"{small}/history_text.parquet")).count()
+
+
+def test_approval_model_does_not_depend_on_input_layout(spark, approval):
+    history, model = approval
+    probe = history.select("*")
+    base = model.pipeline.transform(probe).select("Loan_ID", vector_to_array("probability").alias("p")).collect()
+    for layout in (history.repartition(5), history.coalesce(1)):
+        other, _ = compact.fit_approval_model(layout)
+        got = other.pipeline.transform(probe).select("Loan_ID", vector_to_array("probability").alias("p")).collect()
+        assert sorted(got) == sorted(base)
