@@ -116,3 +116,17 @@ def test_missing_flags_never_null(spark):
     assert [(r.s_missing, r.d_missing) for r in rows] == [(True, True), (False, False)]
     assert not any(v is None for r in rows for v in r)
     assert not math.isnan(1.0)
+
+
+def test_train_test_split_by_key_is_disjoint_and_complete(spark):
+    from lendkit.functions.split import train_test_split
+
+    ids = [(f"LN{i:010d}", i) for i in range(2000)] + [("LN0000000000", -1)] * 300
+    df = spark.createDataFrame(ids, "Loan_ID string, n int")
+    train, test = train_test_split(df, key="Loan_ID")
+    a, b = train.count(), test.count()
+    assert a + b == df.count()
+    assert train.join(test, "Loan_ID").count() == 0
+    assert 0.6 < a / (a + b) < 0.85
+    r_train, r_test = train_test_split(df, (0.5, 0.5))
+    assert r_train.count() + r_test.count() == df.count()
