@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendkit.functions.missing import nan_to_null
 from lendkit.operators.profile import column_means, value_counts
 from lendkit.sqltext import ident, literal
 
@@ -128,21 +129,75 @@ def fit_mode_fill(spark: SparkSession, df: DataFrame, cols: list[str]) -> FillPl
         )
     )
     modes = {r["column"]: r["mode"] for r in best.collect()}
+    return FillPlan([_mode_fill(c, df.schema[c].dataType, modes.get(c)) for c in cols])
+
+
+def fit_mean_and_mode_fills(df: DataFrame, mean_cols: list[str], mode_cols: list[str]) -> FillPlan:
+    """Truncated-mean fills and mode fills from a single scan.
+
+    One ``GROUPING SETS`` aggregation has a set per mode column (value counts) plus the
+    empty set, whose single row carries the means over all rows.  The best value per
+    column and the means come back as at most one row per column.
+    """
+    n = len(mode_cols)
+    full = (1 << n) - 1
+    sets = [[F.col(c)] for c in mode_cols] + [[]]
+    means = [F.avg(nan_to_null(df, c).cast("double")).alias(f"mean{i}") for i, c in enumerate(mean_cols)]
+    grouped = df.groupingSets(sets, *[F.col(c) for c in mode_cols]).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("rows"), *means
+    )
+    gids = {c: full - (1 << (n - 1 - i)) for i, c in enumerate(mode_cols)}
+
+    def pick(expr_of) -> Column:
+        out = None
+        for c in mode_cols:
+            cond = F.col("gid") == F.lit(gids[c])
+            out = F.when(cond, expr_of(c)) if out is None else out.when(cond, expr_of(c))
+        return out
+
+    numeric = {c: isinstance(df.schema[c].dataType, T.NumericType) for c in mode_cols}
+    cells = grouped.where(F.col("gid") != F.lit(full)).select(
+        pick(lambda c: F.lit(c)).alias("column"),
+        pick(lambda c: F.col(c).cast("string")).alias("value"),
+        pick(lambda c: F.col(c).cast("double") if numeric[c] else F.lit(None).cast("double")).alias("sort_key"),
+        "rows",
+    )
+    modes = (
+        cells.where(F.col("value").isNotNull())
+        .groupBy("column")
+        .agg(
+            F.min_by(
+                F.col("value"),
+                F.struct((-F.col("rows")).alias("r"), F.coalesce(F.col("sort_key"), F.lit(0.0)).alias("k"), F.col("value").alias("v")),
+            ).alias("value")
+        )
+        .select("column", "value", F.lit(None).cast("double").alias("mean"))
+    )
+    totals = grouped.where(F.col("gid") == F.lit(full)).select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"mean{i}").alias("mean")) for i, c in enumerate(mean_cols)])).alias("m")
+    ).select("m.column", F.lit(None).cast("string").alias("value"), "m.mean")
+    found = {r["column"]: r for r in modes.unionByName(totals).collect()}
+
     fills = []
-    for c in cols:
-        text = modes.get(c)
-        dtype = df.schema[c].dataType
-        if text is None:
-            fills.append(Fill(c, "mode", None))
-        elif isinstance(dtype, T.IntegralType):
-            fills.append(Fill(c, "mode", int(text)))
-        elif isinstance(dtype, T.FractionalType):
-            fills.append(Fill(c, "mode", float(text)))
-        else:
-            fills.append(Fill(c, "mode", text))
+    for c in mean_cols:
+        m = found[c]["mean"] if c in found else None
+        integral = isinstance(df.schema[c].dataType, T.IntegralType)
+        fills.append(Fill(c, "mean_truncated", None if m is None else (int(m) if integral else m)))
+    for c in mode_cols:
+        fills.append(_mode_fill(c, df.schema[c].dataType, found[c]["value"] if c in found else None))
     return FillPlan(fills)
 
 
+def _mode_fill(c: str, dtype: T.DataType, text: str | None) -> Fill:
+    if text is None:
+        return Fill(c, "mode", None)
+    if isinstance(dtype, T.IntegralType):
+        return Fill(c, "mode", int(text))
+    if isinstance(dtype, T.FractionalType):
+        return Fill(c, "mode", float(text))
+    return Fill(c, "mode", text)
+
+
 def constant_fill(values: dict[str, object]) -> FillPlan:
     """Fixed fills, applied to NULLs only."""
     return FillPlan([Fill(c, "constant", v) for c, v in values.items()])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import is_missing
 from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_expr, collect_labels, frequency_dictionary, one_hot_slot_sql
-from lendkit.operators.impute import FillPlan, fit_mean_fill, fit_mode_fill
+from lendkit.operators.impute import FillPlan, fit_mean_and_mode_fills
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
     HISTORY_COLUMNS,
@@ -39,7 +39,7 @@ EXAMPLE_INPUTS = WIDE_NUMERIC_FEATURES + WIDE_CATEGORY_COLUMNS
 
 def fit_wide_fills(spark: SparkSession, history: DataFrame) -> FillPlan:
     """The seven fill values: LoanAmount's truncated mean and six modes."""
-    return fit_mean_fill(history, ["LoanAmount"], truncate=True) + fit_mode_fill(spark, history, MODE_COLUMNS)
+    return fit_mean_and_mode_fills(history, ["LoanAmount"], MODE_COLUMNS)
 
 
 def wide_fill_values(spark: SparkSession, fills: FillPlan) -> DataFrame:
