@@ -17,11 +17,12 @@ from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import missing_flags
 from lendkit.functions.split import key_bucket, split_side
 from lendkit.operators import profile
+from lendkit.operators.encode import frequency_dictionary
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
 from lendkit.plans import compact, comparison, decisions, wide
-from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, HISTORY_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
+from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
 from lendkit.session import new_work_dir
 from lendkit.sources import applications as apps
 from lendkit.sources import history_text as text
@@ -213,8 +214,6 @@ def frequency_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category codes by frequency over the cleaned history."""
     h = _history(spark, data_dir)
     clean = wide.clean_history(h, wide.fit_wide_fills(spark, h))
-    from lendkit.operators.encode import frequency_dictionary
-
     return frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS)
 
 
@@ -235,6 +234,7 @@ def wide_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     prep, clean = _clean(spark, data_dir)
     out = new_work_dir(spark, "wide_training_examples")
     wide.feature_slots(spark, prep.labels).coalesce(1).write.parquet(f"{out}/feature_slots")
+    frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS).coalesce(1).write.parquet(f"{out}/dictionaries")
     wide.example_rejects(clean).write.parquet(f"{out}/rejects")
     prep.examples(clean).write.parquet(f"{out}/examples")
     return spark.read.parquet(f"{out}/examples")

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import is_missing
-from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_expr, collect_labels, frequency_dictionary, one_hot_slot_sql
+from lendkit.operators.encode import (
+    DEFAULT_MAX_CATEGORIES,
+    code_expr,
+    collect_labels,
+    frequency_dictionary,
+    one_hot_expr,
+    one_hot_slot_sql,
+)
 from lendkit.operators.impute import FillPlan, fit_mean_and_mode_fills
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
@@ -155,8 +162,6 @@ def example_rejects(clean: DataFrame) -> DataFrame:
 
 def one_hot_blocks(clean: DataFrame, labels: dict[str, list[str]]) -> DataFrame:
     """Per-row one-hot arrays of the seven categories; NULL value gives a NULL array."""
-    from lendkit.operators.encode import one_hot_expr
-
     return clean.select("Loan_ID", *[one_hot_expr(c, labels[c]).alias(f"{c}_vec") for c in WIDE_CATEGORY_COLUMNS])
 
 
