@@ -33,14 +33,18 @@ def sorted_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def collect_labels(dictionary: DataFrame, cols: list[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Labels of each column in code order, brought to the driver after a size check."""
-    sizes = {r["column"]: r["n"] for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_categories}
+    """Labels of each column in code order, brought to the driver in one bounded job.
+
+    At most ``max_categories + 1`` codes per column are collected; a column that
+    reaches the extra code has too many categories to encode and raises.
+    """
+    rows = dictionary.where(F.col("code") <= F.lit(max_categories)).select("column", "value", "code").collect()
+    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+    for r in rows:
+        labels.setdefault(r["column"], []).append((r["code"], r["value"]))
+    too_big = sorted(c for c, pairs in labels.items() if len(pairs) > max_categories)
     if too_big:
         raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
-    labels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in dictionary.select("column", "value", "code").collect():
-        labels.setdefault(r["column"], []).append((r["code"], r["value"]))
     return {c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()}
 
 

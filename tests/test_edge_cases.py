@@ -130,3 +130,15 @@ def test_train_test_split_by_key_is_disjoint_and_complete(spark):
     assert 0.6 < a / (a + b) < 0.85
     r_train, r_test = train_test_split(df, (0.5, 0.5))
     assert r_train.count() + r_test.count() == df.count()
+
+
+def test_dictionary_size_is_checked(spark):
+    import pytest
+
+    from lendkit.operators.encode import collect_labels, frequency_dictionary
+
+    df = spark.createDataFrame([(f"v{i % 7}", "a") for i in range(50)], "x string, y string")
+    labels = collect_labels(frequency_dictionary(df, ["x", "y"]), ["x", "y"], max_categories=7)
+    assert len(labels["x"]) == 7 and labels["y"] == ["a"]
+    with pytest.raises(ValueError, match="too many categories"):
+        collect_labels(frequency_dictionary(df, ["x"]), ["x"], max_categories=6)
