@@ -1,4 +1,4 @@
-"""CSV readers: type inference as the notebook recipe reads, and token-aware typed reads."""
+"""CSV readers: type inference as the wide recipe reads, and token-aware typed reads."""
 
 from __future__ import annotations
 
