@@ -142,3 +142,9 @@ def test_dictionary_size_is_checked(spark):
     assert len(labels["x"]) == 7 and labels["y"] == ["a"]
     with pytest.raises(ValueError, match="too many categories"):
         collect_labels(frequency_dictionary(df, ["x"]), ["x"], max_categories=6)
+
+
+def test_count_where_counts_each_predicate(spark):
+    df = spark.createDataFrame([("Graduate",), ("Not Graduate",), ("Graduate",), (None,)], "Education string")
+    row = profile.count_where(df, {"graduates": F.col("Education") == "Graduate", "others": F.col("Education") == "Not Graduate"}).collect()[0]
+    assert (row.graduates, row.others) == (2, 1)
