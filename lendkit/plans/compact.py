@@ -17,11 +17,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_sql, collect_labels, sorted_dictionary
-from lendkit.operators.impute import FillPlan, constant_fill, fit_mean_fill
+from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_sql, sorted_dictionary
+from lendkit.operators.impute import Fill, FillPlan, constant_fill, fit_mean_fill
 from lendkit.operators.partitioning import spread_for_training
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
@@ -108,9 +108,54 @@ class CompactPreparation:
 
 
 def fit_compact_preparation(history: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> CompactPreparation:
-    fills = fit_compact_fills(history)
-    labels = collect_labels(dictionaries(filled_history(history, fills)), COMPACT_CODED_COLUMNS, max_categories)
-    return CompactPreparation(fills, labels)
+    """Fit the recipe in one scan: three means and five sorted dictionaries.
+
+    A ``GROUPING SETS`` aggregation over the constant-filled categories has one set per
+    coded column (its distinct values) plus the empty set, whose row carries the
+    means.  Codes are numbered by value on that small result, and at most
+    ``max_categories + 1`` codes per column come back to the driver with the means.
+    """
+    coded = list(COMPACT_CONSTANT_FILLS)
+    base = history.select(
+        *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in COMPACT_CONSTANT_FILLS.items()],
+        *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in COMPACT_MEAN_COLUMNS],
+    )
+    n = len(coded)
+    full = (1 << n) - 1
+    grouped = base.groupingSets([[F.col(c)] for c in coded] + [[]], *[F.col(c) for c in coded]).agg(
+        F.grouping_id().alias("gid"), *[F.avg(c).alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS]
+    )
+    column = None
+    value = None
+    for i, c in enumerate(coded):
+        cond = F.col("gid") == F.lit(full - (1 << (n - 1 - i)))
+        column = F.when(cond, F.lit(c)) if column is None else column.when(cond, F.lit(c))
+        value = F.when(cond, F.col(c)) if value is None else value.when(cond, F.col(c))
+    entries = grouped.where(F.col("gid") != F.lit(full)).select(column.alias("column"), value.alias("value"))
+    numbered = entries.withColumn("code", F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
+    kept = numbered.where(F.col("code") <= F.lit(max_categories)).select(
+        "column", "value", "code", *[F.lit(None).cast("double").alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS]
+    )
+    totals = grouped.where(F.col("gid") == F.lit(full)).select(
+        F.lit(None).cast("string").alias("column"),
+        F.lit(None).cast("string").alias("value"),
+        F.lit(None).cast("int").alias("code"),
+        *[f"mean_{c}" for c in COMPACT_MEAN_COLUMNS],
+    )
+    rows = kept.unionByName(totals).collect()
+
+    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in coded}
+    means: dict[str, float | None] = {c: None for c in COMPACT_MEAN_COLUMNS}
+    for r in rows:
+        if r["column"] is None:
+            means = {c: r[f"mean_{c}"] for c in COMPACT_MEAN_COLUMNS}
+        else:
+            labels[r["column"]].append((r["code"], r["value"]))
+    too_big = sorted(c for c, pairs in labels.items() if len(pairs) > max_categories)
+    if too_big:
+        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
+    fills = constant_fill(COMPACT_CONSTANT_FILLS) + FillPlan([Fill(c, "mean", means[c], as_double=True) for c in COMPACT_MEAN_COLUMNS])
+    return CompactPreparation(fills, {c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()})
 
 
 def approval_forest(seed: int = 42, max_depth: int = 30, num_trees: int = 20) -> RandomForestClassifier:
