@@ -8,8 +8,11 @@ the session's checkpoint folder (see ``lendkit.session``) and return what they w
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
 from lendkit.plans import compact, comparison, decisions, wide
 from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
-from lendkit.session import new_work_dir
+from lendkit.session import checkpoint_dir, new_work_dir
 from lendkit.sources import applications as apps
 from lendkit.sources import history_text as text
 from lendkit.sources.tables import read_applications, read_history_text, read_loan_history, table_path
@@ -369,10 +372,35 @@ def compact_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/examples")
 
 
+def _input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Digest of a table's files (count, sizes, modification times, names), without reading them."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").cast("string").alias("latest"),
+        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("names"),
+    ).first()
+    text = "|".join(str(v) for v in row)
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def _fit_and_save_approval_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """The saved approval model for this history, fitted and saved on first use.
+
+    The model folder is named by a digest of the history files and the forest's
+    settings, under the session's checkpoint folder, so every decision job of a
+    session uses one saved model and a changed history gets a new one.
+    """
     history = _loaded_text(spark, data_dir)
+    key = _input_fingerprint(spark, table_path(data_dir, "history_text"))
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lendkit/approval_model-{key}-seed42-depth30-trees20"
+    try:
+        compact.ApprovalModel.load(spark, path)
+        return path, history
+    except (AnalysisException, Py4JJavaError):
+        pass
     model, _ = compact.fit_approval_model(history)
-    path = new_work_dir(spark, "approval_model")
     model.save(path)
     return path, history
 
