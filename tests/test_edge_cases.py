@@ -148,3 +148,14 @@ def test_count_where_counts_each_predicate(spark):
     df = spark.createDataFrame([("Graduate",), ("Not Graduate",), ("Graduate",), (None,)], "Education string")
     row = profile.count_where(df, {"graduates": F.col("Education") == "Graduate", "others": F.col("Education") == "Not Graduate"}).collect()[0]
     assert (row.graduates, row.others) == (2, 1)
+
+
+def test_history_fingerprint_follows_the_files(spark, scratch):
+    from lendkit.jobs import _input_fingerprint
+
+    df = spark.createDataFrame([("a",), ("b",)], "x string")
+    df.write.parquet(f"{scratch}/t.parquet")
+    first = _input_fingerprint(spark, f"{scratch}/t.parquet")
+    assert first == _input_fingerprint(spark, f"{scratch}/t.parquet")
+    df.union(df).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
+    assert _input_fingerprint(spark, f"{scratch}/t.parquet") != first
