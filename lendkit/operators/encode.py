@@ -18,25 +18,38 @@ from lendkit.sqltext import ident, literal
 DEFAULT_MAX_CATEGORIES = 10_000
 
 
-def frequency_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
+def _numbered(counts: DataFrame, order: list, limit: int | None) -> DataFrame:
+    """Number values per column from 0; with ``limit`` keep only the first ``limit`` codes.
+
+    The limit is a filter on ``row_number()`` itself, which Spark plans as a window
+    group limit: each partition keeps only the first ``limit`` values of a column
+    before the shuffle, so no task gathers all values of a large column.
+    """
+    w = Window.partitionBy("column").orderBy(*order)
+    ranked = counts.withColumn("_rank", F.row_number().over(w))
+    if limit is not None:
+        ranked = ranked.where(F.col("_rank") <= F.lit(limit))
+    return ranked.select("column", "value", (F.col("_rank") - 1).cast("int").alias("code"), "rows")
+
+
+def frequency_dictionary(df: DataFrame, cols: list[str], limit: int | None = None) -> DataFrame:
     """Codes from 0 by descending row count, ties by ascending code point; NULL gets none."""
     counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(F.desc("rows"), F.asc("value"))
-    return counts.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("code"), "rows")
+    return _numbered(counts, [F.desc("rows"), F.asc("value")], limit)
 
 
-def sorted_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
+def sorted_dictionary(df: DataFrame, cols: list[str], limit: int | None = None) -> DataFrame:
     """Codes from 0 by ascending code point of the exact text; NULL gets none."""
     counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column").orderBy(F.asc("value"))
-    return counts.select("column", "value", (F.row_number().over(w) - 1).cast("int").alias("code"), "rows")
+    return _numbered(counts, [F.asc("value")], limit)
 
 
 def collect_labels(dictionary: DataFrame, cols: list[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
     """Labels of each column in code order, brought to the driver in one bounded job.
 
-    At most ``max_categories + 1`` codes per column are collected; a column that
-    reaches the extra code has too many categories to encode and raises.
+    ``dictionary`` should hold at most ``max_categories + 1`` codes per column (see the
+    ``limit`` of the dictionary functions); a column that has the extra code has too
+    many categories to encode and raises.
     """
     rows = dictionary.where(F.col("code") <= F.lit(max_categories)).select("column", "value", "code").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}

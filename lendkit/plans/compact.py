@@ -132,9 +132,12 @@ def fit_compact_preparation(history: DataFrame, max_categories: int = DEFAULT_MA
         column = F.when(cond, F.lit(c)) if column is None else column.when(cond, F.lit(c))
         value = F.when(cond, F.col(c)) if value is None else value.when(cond, F.col(c))
     entries = grouped.where(F.col("gid") != F.lit(full)).select(column.alias("column"), value.alias("value"))
-    numbered = entries.withColumn("code", F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
-    kept = numbered.where(F.col("code") <= F.lit(max_categories)).select(
-        "column", "value", "code", *[F.lit(None).cast("double").alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS]
+    ranked = entries.withColumn("_rank", F.row_number().over(Window.partitionBy("column").orderBy("value")))
+    kept = ranked.where(F.col("_rank") <= F.lit(max_categories + 1)).select(
+        "column",
+        "value",
+        (F.col("_rank") - 1).cast("int").alias("code"),
+        *[F.lit(None).cast("double").alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS],
     )
     totals = grouped.where(F.col("gid") == F.lit(full)).select(
         F.lit(None).cast("string").alias("column"),

@@ -73,7 +73,8 @@ def clean_history(history: DataFrame, fills: FillPlan) -> DataFrame:
 
 def fit_dictionaries(clean: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
     """Frequency-ordered labels of the seven category columns."""
-    return collect_labels(frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS), WIDE_CATEGORY_COLUMNS, max_categories)
+    dictionary = frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS, limit=max_categories + 1)
+    return collect_labels(dictionary, WIDE_CATEGORY_COLUMNS, max_categories)
 
 
 def complete_condition(df: DataFrame) -> Column:
