@@ -379,7 +379,7 @@ def _input_fingerprint(spark: SparkSession, path: str) -> str:
         F.count(F.lit(1)).alias("files"),
         F.sum("length").alias("bytes"),
         F.max("modificationTime").cast("string").alias("latest"),
-        F.sum(F.xxhash64("path", "length", "modificationTime")).alias("names"),
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("names"),
     ).first()
     text = "|".join(str(v) for v in row)
     return hashlib.sha256(text.encode()).hexdigest()[:16]
