@@ -177,6 +177,11 @@ def approval_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approval_rates(_history(spark, data_dir), ["Property_Area", "Education", "Credit_History"])
 
 
+def loan_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan_IDs on more than one past application, with versions and the fields that differ."""
+    return profile.repeated_keys(_history(spark, data_dir), "Loan_ID")
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows of the loan history in a total order."""
     return preview(_history(spark, data_dir), 5)

@@ -172,3 +172,23 @@ def approval_rates(df: DataFrame, by: list[str], status: str = "Loan_Status", ap
     )
     decided = F.col("approved") + F.col("rejected")
     return counts.withColumn("approval_share", F.try_divide(F.col("approved").cast("double"), decided.cast("double")))
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys that occur on more than one row: rows, distinct versions, fields that differ.
+
+    A field differs when its values for the key, NULL counted as a value, are not all
+    the same.  ``changed_fields`` lists them in table order, comma-separated ('' when the
+    repeats are exact copies).  The distinct counts shuffle on (key, value), so a key
+    shared by a large share of the table is still spread over many tasks.
+    """
+    fields = [c for c in df.columns if c != key]
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("versions"),
+    ]
+    for i, c in enumerate(fields):
+        aggs.append((F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}"))
+    grouped = df.groupBy(key).agg(*aggs).where(F.col("rows") > 1)
+    changed = F.concat_ws(",", *[F.when(F.col(f"d{i}") > 1, F.lit(c)) for i, c in enumerate(fields)])
+    return grouped.select(key, "rows", "versions", changed.alias("changed_fields"))

@@ -409,6 +409,18 @@ SELECT Property_Area, Education, Credit_History, count(*) AS applications,
 FROM loan_history GROUP BY Property_Area, Education, Credit_History
 """
 
+LOAN_ID_REPEATS_SQL = f"""
+WITH g AS (
+  SELECT Loan_ID, count(*) AS rows,
+    count(DISTINCT ({", ".join(HISTORY_COLUMNS[1:])})) AS versions,
+    {", ".join(f"count(DISTINCT {c}) + max(CAST({c} IS NULL AS INTEGER)) AS d_{c}" for c in HISTORY_COLUMNS[1:])}
+  FROM loan_history GROUP BY Loan_ID HAVING count(*) > 1
+)
+SELECT Loan_ID, rows, versions,
+  concat_ws(',', {", ".join(f"CASE WHEN d_{c} > 1 THEN '{c}' END" for c in HISTORY_COLUMNS[1:])}) AS changed_fields
+FROM g
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "complete_rows": COMPLETE_ROWS_SQL,
     "graduate_rows": GRADUATE_ROWS_SQL,
@@ -450,4 +462,5 @@ ORACLE_SQL: dict[str, str] = {
     "na_token_counts": NA_TOKEN_COUNTS_SQL,
     "history_text_rejects": HISTORY_TEXT_REJECTS_SQL,
     "approval_rate_by_segment": APPROVAL_RATE_BY_SEGMENT_SQL,
+    "loan_id_repeats": LOAN_ID_REPEATS_SQL,
 }

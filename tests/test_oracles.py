@@ -48,6 +48,7 @@ JOBS = {
     "na_token_counts": jobs.na_token_counts,
     "history_text_rejects": jobs.history_text_rejects,
     "approval_rate_by_segment": jobs.approval_rate_by_segment,
+    "loan_id_repeats": jobs.loan_id_repeats,
 }
 
 
