@@ -179,16 +179,24 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
     A field differs when its values for the key, NULL counted as a value, are not all
     the same.  ``changed_fields`` lists them in table order, comma-separated ('' when the
-    repeats are exact copies).  The distinct counts shuffle on (key, value), so a key
-    shared by a large share of the table is still spread over many tasks.
+    repeats are exact copies).  Distinct rows are counted first (grouped on the whole
+    row, so a key shared by a large share of the table spreads by row content); the
+    per-key step uses only sums, counts, minima and maxima, which combine map-side.
     """
     fields = [c for c in df.columns if c != key]
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in fields])).alias("versions"),
-    ]
+    versions = df.groupBy(key, *fields).agg(F.count(F.lit(1)).alias("_n"))
+    aggs = [F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("versions")]
     for i, c in enumerate(fields):
-        aggs.append((F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"d{i}"))
-    grouped = df.groupBy(key).agg(*aggs).where(F.col("rows") > 1)
-    changed = F.concat_ws(",", *[F.when(F.col(f"d{i}") > 1, F.lit(c)) for i, c in enumerate(fields)])
+        aggs += [
+            F.min(c).alias(f"lo{i}"),
+            F.max(c).alias(f"hi{i}"),
+            F.max(F.col(c).isNull()).alias(f"null{i}"),
+            F.max(F.col(c).isNotNull()).alias(f"value{i}"),
+        ]
+    grouped = versions.groupBy(key).agg(*aggs).where(F.col("rows") > 1)
+
+    def differs(i: int) -> Column:
+        return (F.col(f"lo{i}") != F.col(f"hi{i}")) | (F.col(f"null{i}") & F.col(f"value{i}"))
+
+    changed = F.concat_ws(",", *[F.when(differs(i), F.lit(c)) for i, c in enumerate(fields)])
     return grouped.select(key, "rows", "versions", changed.alias("changed_fields"))
