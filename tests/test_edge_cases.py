@@ -159,3 +159,16 @@ def test_history_fingerprint_follows_the_files(spark, scratch):
     assert first == _input_fingerprint(spark, f"{scratch}/t.parquet")
     df.union(df).write.mode("overwrite").parquet(f"{scratch}/t.parquet")
     assert _input_fingerprint(spark, f"{scratch}/t.parquet") != first
+
+
+def test_preview_orders_nulls_first_and_nan_last(spark):
+    from lendkit.operators.relational import preview
+
+    df = spark.createDataFrame(
+        [("b", 1.0), ("a", float("nan")), ("a", 2.0), (None, 5.0), ("a", None), ("c", 0.0), ("a", 2.0)],
+        "k string, x double",
+    )
+    rows = [(r.rank, r.k, r.x) for r in preview(df, 5).collect()]
+    assert [r[0] for r in rows] == [1, 2, 3, 4, 5]
+    assert [(k, x) for _, k, x in rows][:4] == [(None, 5.0), ("a", None), ("a", 2.0), ("a", 2.0)]
+    assert rows[4][1] == "a" and math.isnan(rows[4][2])
