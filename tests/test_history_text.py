@@ -102,3 +102,17 @@ def test_type_inference_agrees_with_csv_reader(spark, scratch):
     ours = {r.column: r.inferred_type for r in infer_column_types(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header))).collect()}
     names = {T.IntegerType(): "int", T.LongType(): "bigint", T.DoubleType(): "double", T.StringType(): "string", T.BooleanType(): "boolean"}
     assert {f.name: names[f.dataType] for f in inferred.fields} == ours
+
+
+def test_load_jobs_account_for_every_raw_row(spark):
+    from conftest import data_root
+    from lendkit import jobs
+    from lendkit.sources.tables import read_history_text
+
+    for dataset in ("sf0.001", "odd"):
+        data_dir = f"{data_root()}/{dataset}"
+        raw = read_history_text(spark, f"{data_dir}/history_text.parquet").count()
+        loaded = jobs.history_text_load(spark, data_dir).count()
+        rejected = jobs.history_text_rejects(spark, data_dir).count()
+        assert loaded + rejected == raw
+        assert rejected > 0
