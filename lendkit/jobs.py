@@ -475,6 +475,14 @@ def decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.decision_counts(decide_applications(spark, data_dir))
 
 
+def decision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily applications and share per decision, by submission date, under the saved model."""
+    path, _ = _fit_and_save_approval_model(spark, data_dir)
+    model = compact.ApprovalModel.load(spark, path)
+    posts = _applications(spark, data_dir).dropDuplicates(["application_id"])
+    return decisions.decision_drift(decisions.decide(model, posts, keep=["submitted_at"]))
+
+
 def parse_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the applications table read as a stream; returns the sink's rows."""
     work = new_work_dir(spark, "application_stream")

@@ -113,3 +113,14 @@ def test_approval_model_does_not_depend_on_input_layout(spark, approval):
         other, _ = compact.fit_approval_model(layout)
         got = other.pipeline.transform(probe).select("Loan_ID", vector_to_array("probability").alias("p")).collect()
         assert sorted(got) == sorted(base)
+
+
+def test_decision_drift_adds_up(spark, small):
+    from lendkit import jobs
+
+    drift = jobs.decision_drift(spark, small)
+    decided = jobs.decide_applications(spark, small)
+    assert drift.agg(F.sum("applications")).first()[0] == decided.count()
+    per_day = drift.groupBy("day").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in per_day)
+    assert {r.decision for r in drift.collect()} <= {"approved", "rejected", "invalid"}
