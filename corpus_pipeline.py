@@ -11,7 +11,8 @@ from lendkit.llm.byte_bpe import default_definition
 from lendkit.llm.language_id import UNKNOWN, language_of, learn_profiles
 from lendkit.llm.mixing import mix_sources
 from lendkit.llm.packing import pack_documents
-from lendkit.llm.queries import MIX_EPOCHS, held_out_quarter, source_schedule, word_count
+from lendkit.llm.queries import MIX_EPOCHS, held_out_quarter, secret_ratios, source_schedule, word_count
+from lendkit.llm.secrets import redact, secret_spans
 from lendkit.llm.simhash import group_near_duplicates
 from lendkit.session import new_work_dir
 from lendkit.sources.tables import table_path
@@ -33,6 +34,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
+def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace secrets in the texts by a mark."""
+    text = redact(F.col("text"), F.col("_secrets"))
+    found = secret_spans(docs, secret_ratios(docs)).withColumn("text", text)
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents until the sources have their weights, in training order.
 
@@ -54,6 +62,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language", keep_known_language),
     ("near duplicates", keep_one_of_near_duplicates),
+    ("secrets", remove_secrets),
     ("mix", mix),
     ("pack", pack),
 ]

@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendkit.llm.byte_bpe import default_definition
+from lendkit.llm.embeddings import link_near_duplicates
 from lendkit.llm.language_id import identify_languages
 from lendkit.llm.mixing import mix_sources
+from lendkit.llm.neighbours import with_next_text
 from lendkit.llm.packing import pack_documents
+from lendkit.llm.secrets import FORMS, find_secrets, labelled_strings, learn_characters
 from lendkit.llm.simhash import group_near_duplicates
 from lendkit.llm.storage import checkpointed
 from lendkit.llm.token_counts import count_tokens
+from lendkit.llm.version_sketch import compare_versions, fingerprint_versions, likeness, sketch_text
 from lendkit.llm.warc import read_archives, write_archives
 from lendkit.session import new_work_dir
 from lendkit.sources.tables import table_path
@@ -92,3 +96,52 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of documents with close fingerprints."""
     return group_near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def edited_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness.
+
+    The edited version ends with the beginning of the next document instead of the
+    document's last third.
+    """
+    docs = with_next_text(_table(spark, data_dir, "documents"))
+    chars, changed = F.length("text"), F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.left("text", chars - changed), F.left("next_text", changed))
+    versions = fingerprint_versions(docs.withColumn("edited", edited), ["text", "edited", "next_text"])
+    of = lambda other: (F.col("text_digests"), F.col(f"{other}_digests"))
+    between = lambda other: compare_versions(*of(other), F.col("text_sketch"), F.col(f"{other}_sketch"))
+    compared = versions.select("*", between("edited").alias("to_edited"), between("next_text").alias("to_next"))
+    return compared.select(
+        "doc_id",
+        chars.cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        sketch_text(F.col("text_sketch")).alias("fingerprint"),
+        sketch_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        likeness(*of("edited"), F.col("to_edited")).alias("near_edited"),
+        likeness(*of("next_text"), F.col("to_next")).alias("near_next"),
+    )
+
+
+def secret_ratios(docs: DataFrame, sample_rows: int = 20_000) -> list[float]:
+    """Character ratios learned from the strings of about ``sample_rows`` documents at most."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    return learn_characters(labelled_strings(docs.sample(share, seed=1)))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a checksum of the known forms, and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_secrets(docs, secret_ratios(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in FORMS),
+        F.sha2(listed("known").cast("binary"), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to near duplicates with its label, and their group."""
+    return link_near_duplicates(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
