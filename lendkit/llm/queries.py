@@ -15,6 +15,7 @@ from lendkit.llm.language_id import identify_languages
 from lendkit.llm.mixing import mix_sources
 from lendkit.llm.neighbours import with_next_text
 from lendkit.llm.packing import pack_documents
+from lendkit.llm.passages import remove_repeated_passages
 from lendkit.llm.secrets import FORMS, find_secrets, labelled_strings, learn_characters
 from lendkit.llm.simhash import group_near_duplicates
 from lendkit.llm.storage import checkpointed
@@ -145,3 +146,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links to near duplicates with its label, and their group."""
     return link_near_duplicates(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that no earlier document has in the same 13-word passage."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
+    return kept.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
