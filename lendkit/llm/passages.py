@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ SHARD_BYTES = 4_000_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 INTERVALS = "doc_id long, start long, end long"
-RUNS = "shard int, docs binary, starts binary, lengths binary, symbols binary"
+RUNS = "shard int, docs binary, starts binary, lengths binary, kinds binary, symbols binary"
 
 
 def _symbols(text: str | None) -> np.ndarray:
@@ -48,6 +49,23 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def _anchor_digests(symbols: np.ndarray) -> np.ndarray:
+    """A digest of the ``ANCHOR_WORDS`` words that start at each position."""
+    mixed = np.zeros(max(0, len(symbols) - ANCHOR_WORDS + 1), np.uint64)
+    for i in range(ANCHOR_WORDS):
+        mixed = (mixed ^ symbols[i : i + len(mixed)]) * np.uint64(FACTOR)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), kind)
+
+
 class Runs:
     """Runs of windows with one anchor, cut from the documents of a batch in the order of their ids."""
 
@@ -58,10 +76,7 @@ class Runs:
         ends = np.cumsum(sizes)
         at = _spread(ends - sizes, np.maximum(sizes - window + 1, 0))  # where a window starts
         doc = np.repeat(np.arange(len(ids)), np.maximum(sizes - window + 1, 0))
-        mixed = np.zeros(len(self.symbols) - ANCHOR_WORDS + 1, np.uint64)
-        for i in range(ANCHOR_WORDS):
-            mixed = (mixed ^ self.symbols[i : i + len(mixed)]) * np.uint64(FACTOR)
-            mixed ^= mixed >> np.uint64(29)
+        mixed = _anchor_digests(self.symbols)
         anchors = np.lib.stride_tricks.sliding_window_view(mixed, window - ANCHOR_WORDS + 1).min(1)[at]
         new = np.ones(len(at), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
@@ -85,10 +100,31 @@ def _interval_batch(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.R
     return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end"])
 
 
+def _in_several_documents(
+    docs: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int
+) -> np.ndarray:
+    """True for runs whose anchor another document has too; no other run can repeat."""
+    at = np.cumsum(lengths) - lengths
+    inside = at[:, None] + np.arange(window - ANCHOR_WORDS + 1)
+    anchors = _anchor_digests(symbols)[inside].min(1)
+    order = np.lexsort((docs, anchors))
+    first = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
+    last = np.append(first[1:], len(order)) - 1
+    several = docs[order][first] != docs[order][last]
+    found = np.zeros(len(docs), bool)
+    found[order] = np.repeat(several, last - first + 1)
+    return found
+
+
 def repeated_in_shard(
     docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of all stretches whose windows also start in a smaller document."""
+    common = _in_several_documents(docs, lengths, symbols, window)
+    symbols = symbols[np.repeat(common, lengths)]
+    docs, starts, lengths = docs[common], starts[common], lengths[common]
+    if not len(docs):
+        return docs, starts, starts
     at = np.cumsum(lengths + 1) - lengths - 1  # runs are set apart by a 0
     text = np.zeros(int((lengths + 1).sum()), np.uint32)
     text[_spread(at, lengths)] = symbols
@@ -139,24 +175,29 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
             sent = np.flatnonzero(~known)
             sent = sent[np.argsort(shard[sent], kind="stable")]
             numbers, firsts = np.unique(shard[sent], return_index=True)
-            out = [(-1, *(x.astype(np.int64).tobytes() for x in whole), b"")]
+            out = [(-1, *(_packed(x.astype(np.int64)) for x in whole), b"", b"")]
             for number, part in zip(numbers.tolist(), np.split(sent, firsts[1:]), strict=False):
-                words = runs.symbols[_spread(runs.at[part], runs.lengths[part])]
+                kinds, words = np.unique(
+                    runs.symbols[_spread(runs.at[part], runs.lengths[part])], return_inverse=True
+                )
                 columns = runs.doc[part], runs.starts[part], runs.lengths[part]
-                out.append((number, *(x.astype(np.int64).tobytes() for x in columns), words.tobytes()))
-            kinds = [pa.int32(), *[pa.binary()] * 4]
-            made = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "symbols"])
+                numbers = (_packed(x.astype(np.int64)) for x in columns)
+                out.append((number, *numbers, _packed(kinds), _packed(words.astype(np.min_scalar_type(len(kinds))))))
+            types = [pa.int32(), *[pa.binary()] * 5]
+            made = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "kinds", "symbols"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
         def found() -> pa.RecordBatch:
-            joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in held), kind)
-            columns = [joined(name, np.int64) for name in ("docs", "starts", "lengths")]
+            joined = lambda name: np.concatenate([_unpacked(r[name], np.int64) for r in held])
+            columns = [joined(name) for name in ("docs", "starts", "lengths")]
             if held[0]["shard"] < 0:
                 return _interval_batch(*columns)
-            return _interval_batch(*repeated_in_shard(*columns, joined("symbols", np.uint32), window))
+            kinds = [_unpacked(r["kinds"], np.uint32) for r in held]
+            words = [k[_unpacked(r["symbols"], np.min_scalar_type(len(k)))] for k, r in zip(kinds, held, strict=True)]
+            return _interval_batch(*repeated_in_shard(*columns, np.concatenate(words), window))
 
         for row in (r for batch in batches for r in batch.to_pylist()):
             if held and held[0]["shard"] != row["shard"]:
