@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 HASHES = 3
 #: Cells of a fingerprint, of which only those in use are kept.  Versions that differ in a few
-#: hundred paragraphs fit, and most digests are alone in a cell, so that few rounds peel all.
-CELLS = 768
+#: thousand paragraphs fit, and nearly all digests are alone in a cell, so that one round peels all.
+CELLS = 12_288
 RETRIES = 2
 PEEL_ROUNDS = 12
 #: Texts below this length are cut at sentence ends too, since they have few lines.
@@ -76,46 +76,43 @@ def sketch(digests: Column, cells: Column | int = CELLS) -> Column:
 def sketch_text(cells: Column) -> Column:
     """A sketch as a string: for each cell its number, count, digest and check in hexadecimal."""
     digits = lambda value, n: F.lpad(F.hex(value), n, "0")
-    cell = lambda c: F.concat(digits(c["cell"], 3), digits(c["n"], 4), digits(c["key"], 16), digits(c["check"], 8))
+    cell = lambda c: F.concat(digits(c["cell"], 4), digits(c["n"], 4), digits(c["key"], 16), digits(c["check"], 8))
     return F.lower(F.array_join(F.transform(cells, cell), ""))
 
 
 def peel(left: Column, right: Column, cells: Column | int = CELLS) -> Column:
-    """Digests that only one of two sketches has, with ``n`` 1 for left and -1 for right.
+    """Digests that only one of two sketches has, as a struct of the arrays ``left`` and ``right``.
 
     NULL if the difference can't be peeled off completely.
     """
     cells = cells if isinstance(cells, Column) else F.lit(cells)
-    change = lambda c, **new: F.struct(*(new.get(k, c[k]).alias(k) for k in ("cell", "n", "key", "check")))
-    negative = F.transform(right, lambda c: change(c, n=-c["n"]))
+    negative = F.transform(right, lambda c: c.withField("n", -c["n"]))
+    both = lambda found: F.concat(found["left"], found["right"])
+
+    def alone(table: Column, n: int) -> Column:
+        """Digests that are the only one in some cell, ``n`` times."""
+        single = F.filter(table, lambda c: (c["n"] == n) & (c["check"] == _check(c["key"])))
+        return F.array_distinct(F.transform(single, lambda c: c["key"]))
+
+    def removed(table: Column, pure: Column) -> Column:
+        """What remains without the digests ``pure``; their exclusive or tells if that is nothing."""
+        change = lambda side, n: F.flatten(F.transform(pure[side], lambda k: _entries(k, F.lit(n).cast("long"), cells)))
+        xor = lambda keys: F.aggregate(keys, F.lit(0).cast("long"), lambda total, key: total.bitwiseXOR(key))
+        first = F.transform(F.filter(table, lambda c: c["cell"] < cells / HASHES), lambda c: c["key"])
+        rest = lambda: _combined(F.concat(table, change("left", -1), change("right", 1)))
+        return F.when(xor(first) == xor(both(pure)), F.array().cast(f"array<{CELL}>")).otherwise(rest())
 
     def once(state: Column, _: Column) -> Column:
-        single = lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"]))
-        keys = lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))
-        pure = F.array_distinct(F.transform(F.filter(state["cells"], single), keys))
-        # A one-element array names the value, which is used twice.
-        return F.get(
-            F.transform(
-                F.array(pure),
-                lambda p: F.when(F.size(p) == 0, state).otherwise(
-                    F.struct(
-                        _combined(
-                            F.concat(
-                                state["cells"], F.flatten(F.transform(p, lambda k: _entries(k["key"], -k["n"], cells)))
-                            )
-                        ).alias("cells"),
-                        F.concat(state["found"], p).alias("found"),
-                    )
-                ),
-            ),
-            F.lit(0),
-        )
-
-    start = F.struct(
-        _combined(F.concat(left, negative)).alias("cells"),
-        F.array().cast("array<struct<key:bigint,n:bigint>>").alias("found"),
-    )
-    found = lambda state: F.when(F.size(state["cells"]) == 0, state["found"])
+        pure = F.struct(alone(state["cells"], 1).alias("left"), alone(state["cells"], -1).alias("right"))
+        found = lambda p, side: F.concat(state[side], p[side]).alias(side)
+        after = lambda p: F.struct(removed(state["cells"], p).alias("cells"), found(p, "left"), found(p, "right"))
+        # An array of one element gives its value a name, so that it is computed once.
+        step = F.transform(F.array(pure), lambda p: F.when(F.size(both(p)) == 0, state).otherwise(after(p)))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(F.get(step, F.lit(0)))
+
+    none = F.array().cast("array<bigint>")
+    start = F.struct(_combined(F.concat(left, negative)).alias("cells"), none.alias("left"), none.alias("right"))
+    found = lambda state: F.when(F.size(state["cells"]) == 0, F.struct(state["left"], state["right"]))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, once, found)
 
 
@@ -134,8 +131,8 @@ def compare_versions(left: Column, right: Column, left_sketch: Column, right_ske
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
     """Share of both versions' paragraphs that they have in common; 1 if neither has any."""
-    both = F.size(left) + F.size(right)
-    return F.when(both == 0, 1.0).otherwise((both - F.size(differing)) / (both + F.size(differing)))
+    both, apart = F.size(left) + F.size(right), F.size(differing["left"]) + F.size(differing["right"])
+    return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
 
 
 def fingerprint_versions(versions: DataFrame, text_cols: list[str]) -> DataFrame:
