@@ -9,10 +9,7 @@ the session's checkpoint folder (see ``lendkit.session``) and return what they w
 from __future__ import annotations
 
 import hashlib
-import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +29,6 @@ from lendkit.sources import history_text as text
 from lendkit.sources.tables import read_applications, read_history_text, read_loan_history, table_path
 from lendkit.streaming import applications as streams
 
-log = logging.getLogger(__name__)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +122,9 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def education_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and share of 'Graduate' and 'Not Graduate' applications; logs a 5-row preview."""
+    """Rows and share of 'Graduate' and 'Not Graduate' applications; shows a 5-row preview."""
     h = _history(spark, data_dir)
-    for row in preview(h, 5, order_by=["Loan_ID"]).collect():
-        log.info("loan history preview: %s", row.asDict())
+    preview(h, 5, order_by=["Loan_ID", *(c for c in h.columns if c != "Loan_ID")]).show(truncate=False)
     return profile.category_shares(h, "Education", ["Graduate", "Not Graduate"])
 
 
@@ -390,29 +385,32 @@ def _input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
-def _fit_and_save_approval_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def _saved_approval_model(spark: SparkSession, data_dir: str) -> str:
     """The saved approval model for this history, fitted and saved on first use.
 
     The model folder is named by a digest of the history files and the forest's
     settings, under the session's checkpoint folder, so every decision job of a
-    session uses one saved model and a changed history gets a new one.
+    session uses one saved model and a changed history gets a new one.  The history
+    is parsed only to fit.  A marker written last tells a whole model from a half one.
     """
-    history = _loaded_text(spark, data_dir)
     key = _input_fingerprint(spark, table_path(data_dir, "history_text"))
     path = f"{checkpoint_dir(spark).rstrip('/')}/lendkit/approval_model-{key}-seed42-depth30-trees20"
-    try:
-        compact.ApprovalModel.load(spark, path)
-        return path, history
-    except (AnalysisException, Py4JJavaError):
-        pass
-    model, _ = compact.fit_approval_model(history)
-    model.save(path)
-    return path, history
+    if not _exists(spark, f"{path}-complete/_SUCCESS"):
+        model, _ = compact.fit_approval_model(_loaded_text(spark, data_dir))
+        model.save(path)
+        spark.range(1).write.mode("overwrite").parquet(f"{path}-complete")
+    return path
 
 
 def approval_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the approval forest on all examples; report its training ROC area."""
-    path, history = _fit_and_save_approval_model(spark, data_dir)
+    path, history = _saved_approval_model(spark, data_dir), _loaded_text(spark, data_dir)
     reloaded = compact.ApprovalModel.load(spark, path)
     scored = compact.approval_probability(reloaded, reloaded.pipeline.transform(history))
     label = (F.col("Loan_Status_code") == F.lit(float(reloaded.approved_index))).cast("double")
@@ -463,7 +461,7 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every application with the saved approval model; rows filed by decision."""
-    path, _ = _fit_and_save_approval_model(spark, data_dir)
+    path = _saved_approval_model(spark, data_dir)
     model = compact.ApprovalModel.load(spark, path)
     out = new_work_dir(spark, "decisions")
     decisions.write_decisions(decisions.decide_applications(model, _applications(spark, data_dir)), out)
@@ -477,25 +475,30 @@ def decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily applications and share per decision, by submission date, under the saved model."""
-    path, _ = _fit_and_save_approval_model(spark, data_dir)
+    path = _saved_approval_model(spark, data_dir)
     model = compact.ApprovalModel.load(spark, path)
     posts = _applications(spark, data_dir).dropDuplicates(["application_id"])
     return decisions.decision_drift(decisions.decide(model, posts, keep=["submitted_at"]))
 
 
+def _application_files(data_dir: str) -> str:
+    """The applications table as a pattern, which a stream can read as one file or as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{applications.parquet}}"
+
+
 def parse_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the applications table read as a stream; returns the sink's rows."""
     work = new_work_dir(spark, "application_stream")
-    q = streams.start_validation_stream(spark, data_dir, f"{work}/validated", f"{work}/checkpoint", file_glob="applications.parquet")
+    q = streams.start_validation_stream(spark, _application_files(data_dir), f"{work}/validated", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/validated").select(*apps.VALIDATION_COLUMNS)
 
 
 def decide_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the applications table read as a stream with a model loaded once."""
-    path, _ = _fit_and_save_approval_model(spark, data_dir)
+    path = _saved_approval_model(spark, data_dir)
     model = compact.ApprovalModel.load(spark, path)
     work = new_work_dir(spark, "decision_stream")
-    q = streams.start_decision_stream(spark, model, data_dir, f"{work}/decisions", f"{work}/checkpoint", file_glob="applications.parquet")
+    q = streams.start_decision_stream(spark, model, _application_files(data_dir), f"{work}/decisions", f"{work}/checkpoint")
     q.awaitTermination()
     return decisions.read_decisions(spark, f"{work}/decisions")
