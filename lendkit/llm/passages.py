@@ -66,6 +66,17 @@ def _unpacked(packed: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), kind)
 
 
+def _packed_ascending(numbers: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences, high bytes together, which compress well."""
+    steps = np.diff(numbers, prepend=np.uint32(0)).astype("<u4")
+    return _packed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T))
+
+
+def _unpacked_ascending(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpacked(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 class Runs:
     """Runs of windows with one anchor, cut from the documents of a batch in the order of their ids."""
 
@@ -182,7 +193,7 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
                 )
                 columns = runs.doc[part], runs.starts[part], runs.lengths[part]
                 numbers = (_packed(x.astype(np.int64)) for x in columns)
-                out.append((number, *numbers, _packed(kinds), _packed(words.astype(np.min_scalar_type(len(kinds))))))
+                out.append((number, *numbers, _packed_ascending(kinds), _packed(words.astype(np.min_scalar_type(len(kinds))))))
             types = [pa.int32(), *[pa.binary()] * 5]
             made = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "kinds", "symbols"])
@@ -195,7 +206,7 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
             columns = [joined(name) for name in ("docs", "starts", "lengths")]
             if held[0]["shard"] < 0:
                 return _interval_batch(*columns)
-            kinds = [_unpacked(r["kinds"], np.uint32) for r in held]
+            kinds = [_unpacked_ascending(r["kinds"]) for r in held]
             words = [k[_unpacked(r["symbols"], np.min_scalar_type(len(k)))] for k, r in zip(kinds, held, strict=True)]
             return _interval_batch(*repeated_in_shard(*columns, np.concatenate(words), window))
 
