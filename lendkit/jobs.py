@@ -21,11 +21,13 @@ from lendkit.operators.encode import frequency_dictionary
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
-from lendkit.plans import compact, comparison, decisions, wide
+from lendkit.plans import compact, comparison, decisions, precedents, wide
+from lendkit.plans.merged import merge_histories
 from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
 from lendkit.session import checkpoint_dir, new_work_dir
 from lendkit.sources import applications as apps
 from lendkit.sources import history_text as text
+from lendkit.sources.csv import read_csv, read_text_csv
 from lendkit.sources.tables import read_applications, read_history_text, read_loan_history, table_path
 from lendkit.streaming import applications as streams
 
@@ -318,6 +320,11 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.holdout_predictions(_comparison(spark, data_dir, comparison.MODEL_NAMES))
 
 
+def model_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past and predicted approvals by gender and marital status under each compared model."""
+    return comparison.group_outcomes(_comparison(spark, data_dir, comparison.MODEL_NAMES))
+
+
 # ---------------------------------------------------------------- raw text history
 
 
@@ -336,9 +343,26 @@ def na_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.na_token_counts(_history_text(spark, data_dir))
 
 
-def history_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type a CSV reader would infer for each column of the text export."""
-    return text.infer_column_types(_history_text(spark, data_dir))
+def csv_column_types(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Type that the CSV reader infers for each column of a headed CSV export."""
+    types = [(f.name, f.dataType.simpleString()) for f in read_csv(spark, csv_path).schema]
+    return spark.createDataFrame(types, "column string, inferred_type string")
+
+
+def clean_csv_history(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The cleaned history of headed CSV files; writes it and the rows that don't parse."""
+    out = new_work_dir(spark, "clean_csv_history")
+    text.write_parsed_history(read_text_csv(spark, csv_path), f"{out}/load")
+    h = text.read_loaded_history(spark, f"{out}/load")
+    wide.clean_history(h, wide.fit_wide_fills(spark, h)).write.parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
+def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both exports of past applications in standard spellings, exact repeats once; writes the table."""
+    out = new_work_dir(spark, "merged_history")
+    merge_histories(_history(spark, data_dir), _loaded_text(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # ---------------------------------------------------------------- compact recipe
@@ -459,6 +483,17 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.application_features(apps.validate_applications(_applications(spark, data_dir)))
 
 
+def application_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How comparable past applications of each usable new application ended."""
+    return precedents.application_precedents(_history(spark, data_dir), apps.validate_applications(_applications(spark, data_dir)))
+
+
+def application_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of new applications has moved from the approval model's history."""
+    h = _loaded_text(spark, data_dir)
+    return precedents.input_drift(h, compact.fit_compact_preparation(h).labels, application_features(spark, data_dir))
+
+
 def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every application with the saved approval model; rows filed by decision."""
     path = _saved_approval_model(spark, data_dir)

@@ -1,64 +1,44 @@
 """Category dictionaries, codes and one-hot blocks.
 
-A dictionary is computed by Spark as a small table ``(column, value, code, rows)``:
-one grouped count over unpivoted cells, then codes numbered per column.  Only the
-fitted dictionary (one entry per category, checked against ``max_categories``) is
-brought to the driver, where it becomes literal ``CASE`` expressions that encode
-rows inside whole-stage code and can be saved in a ``SQLTransformer``.
+A dictionary is a table ``(column, value, code, rows)``: one grouped count, then codes
+numbered over sorted ranges, so a column may have any number of values.  A fitted
+preparation holds the labels themselves, one for each category like the feature vector
+that they describe, and encodes rows with literal expressions that can be saved in a
+``SQLTransformer``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendkit.operators.profile import value_counts
+from lendkit.operators.running import running_totals
 from lendkit.sqltext import ident, literal
 
-DEFAULT_MAX_CATEGORIES = 10_000
 
+def _numbered(df: DataFrame, cols: list[str], order: list) -> DataFrame:
+    counts = value_counts(df, cols).where(F.col("value").isNotNull()).select("column", "value", "rows", F.lit(1).alias("one"))
+    numbered = running_totals(counts, "column", order, {"place": "one"})
+    return numbered.select("column", "value", (F.col("place") - 1).cast("int").alias("code"), "rows")
 
-def _numbered(counts: DataFrame, order: list, limit: int | None) -> DataFrame:
-    """Number values per column from 0; with ``limit`` keep only the first ``limit`` codes.
 
-    The limit is a filter on ``row_number()`` itself, which Spark plans as a window
-    group limit: each partition keeps only the first ``limit`` values of a column
-    before the shuffle, so no task gathers all values of a large column.
-    """
-    w = Window.partitionBy("column").orderBy(*order)
-    ranked = counts.withColumn("_rank", F.row_number().over(w))
-    if limit is not None:
-        ranked = ranked.where(F.col("_rank") <= F.lit(limit))
-    return ranked.select("column", "value", (F.col("_rank") - 1).cast("int").alias("code"), "rows")
-
-
-def frequency_dictionary(df: DataFrame, cols: list[str], limit: int | None = None) -> DataFrame:
+def frequency_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Codes from 0 by descending row count, ties by ascending code point; NULL gets none."""
-    counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    return _numbered(counts, [F.desc("rows"), F.asc("value")], limit)
+    return _numbered(df, cols, [F.desc("rows"), F.asc("value")])
 
 
-def sorted_dictionary(df: DataFrame, cols: list[str], limit: int | None = None) -> DataFrame:
+def sorted_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Codes from 0 by ascending code point of the exact text; NULL gets none."""
-    counts = value_counts(df, cols).where(F.col("value").isNotNull())
-    return _numbered(counts, [F.asc("value")], limit)
+    return _numbered(df, cols, [F.asc("value")])
 
 
-def collect_labels(dictionary: DataFrame, cols: list[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Labels of each column in code order, brought to the driver in one bounded job.
-
-    ``dictionary`` should hold at most ``max_categories + 1`` codes per column (see the
-    ``limit`` of the dictionary functions); a column that has the extra code has too
-    many categories to encode and raises.
-    """
-    rows = dictionary.where(F.col("code") <= F.lit(max_categories)).select("column", "value", "code").collect()
-    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-    for r in rows:
-        labels.setdefault(r["column"], []).append((r["code"], r["value"]))
-    too_big = sorted(c for c, pairs in labels.items() if len(pairs) > max_categories)
-    if too_big:
-        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
-    return {c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()}
+def frequency_labels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Each column's values in the order of their codes by frequency, for a fitted preparation."""
+    found: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+    for r in value_counts(df, cols).where(F.col("value").isNotNull()).collect():
+        found[r["column"]].append((-r["rows"], r["value"]))
+    return {c: [value for _, value in sorted(pairs)] for c, pairs in found.items()}
 
 
 def code_expr(col: str, labels: list[str]) -> Column:
@@ -69,8 +49,7 @@ def code_expr(col: str, labels: list[str]) -> Column:
 def code_sql(col: str, labels: list[str]) -> str:
     if not labels:
         return "CAST(NULL AS DOUBLE)"
-    branches = " ".join(f"WHEN {literal(v)} THEN {float(i)!r}D" for i, v in enumerate(labels))
-    return f"CASE {ident(col)} {branches} END"
+    return f"CAST(nullif(array_position(array({', '.join(map(literal, labels))}), {ident(col)}), 0) - 1 AS DOUBLE)"
 
 
 def one_hot_slot_sql(col: str, value: str) -> str:

@@ -6,22 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_for_training(df: DataFrame, order_by: list[str], partitions: int | None = None) -> DataFrame:
-    """Spread rows over ``partitions`` tasks by content and sort inside each one.
-
-    Small or few input files arrive as one partition, which would train on a single
-    core.  Rows are placed by a hash of their content, so the layout, and with it
-    every seeded sampler (bootstrap, subsampling), is the same on every run however
-    the input files were split.  Identical rows are first counted (combined
-    map-side) and re-expanded with a copy number that joins the hash, so a group of
-    copies holding a large share of the table is still spread over all tasks.  The
-    default is the context's default parallelism.
+#: Rows of a training task, and the tasks that a small table gets.
+ROWS_PER_TASK = 100_000
+LEAST_TASKS = 8
+
+
+def spread_for_training(df: DataFrame, order_by: list[str], sample_rows: int | None = None) -> DataFrame:
+    """Spread rows over tasks by content and sort inside each one.
+
+    Few input files arrive as one partition, which would train on a single core.  The
+    number of tasks follows from the number of rows and a row's task from its content,
+    so the layout, and with it every seeded sampler (bootstrap, subsampling), is the same
+    on every cluster and however the input files were split.  Identical rows are first
+    counted (combined map-side) and re-expanded with a copy number that joins the hash, so
+    a large group of copies is still spread over all tasks.  With ``sample_rows``, a larger
+    table gives about that many rows, also chosen by content.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    rows = df.count()
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return copies.repartition(n, *cols, "_copy").sortWithinPartitions(*order_by, "_copy").drop("_copy")
+    if sample_rows and rows > sample_rows:
+        copies = copies.where(F.pmod(F.xxhash64(*cols, "_copy"), F.lit(1_000_000)) < 1_000_000 * sample_rows / rows)
+        rows = sample_rows
+    tasks = max(LEAST_TASKS, -(-rows // ROWS_PER_TASK))
+    return copies.repartition(tasks, *cols, "_copy").sortWithinPartitions(*order_by, "_copy").drop("_copy")
 
 
 def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendkit.operators.encode import DEFAULT_MAX_CATEGORIES, code_sql, sorted_dictionary
+from lendkit.operators.encode import code_sql, sorted_dictionary
 from lendkit.operators.impute import Fill, FillPlan, constant_fill, fit_mean_fill
 from lendkit.operators.partitioning import spread_for_training
 from lendkit.operators.profile import missing_counts
@@ -84,9 +84,14 @@ class CompactPreparation:
             elif c == "Loan_ID":
                 items.append(ident(c))
         inner = ", ".join(items)
-        codes = ", ".join(f"{code_sql(c, self.labels[c])} AS {ident(c + '_code')}" for c in COMPACT_CODED_COLUMNS)
+        codes = ", ".join(f"{self._code_sql(c)} AS {ident(c + '_code')}" for c in COMPACT_CODED_COLUMNS)
         return f"SELECT *, {codes} FROM (SELECT {inner} FROM __THIS__)"
 
+    def _code_sql(self, column: str) -> str:
+        """The code of a category; a feature's unknown value comes after all known ones."""
+        code = code_sql(column, self.labels[column])
+        return code if column == LABEL_COLUMN else f"coalesce({code}, {literal(float(len(self.labels[column])))})"
+
     def prep_stage(self) -> SQLTransformer:
         return SQLTransformer(statement=self._select_sql())
 
@@ -107,58 +112,31 @@ class CompactPreparation:
         )
 
 
-def fit_compact_preparation(history: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> CompactPreparation:
+def fit_compact_preparation(history: DataFrame) -> CompactPreparation:
     """Fit the recipe in one scan: three means and five sorted dictionaries.
 
     A ``GROUPING SETS`` aggregation over the constant-filled categories has one set per
-    coded column (its distinct values) plus the empty set, whose row carries the
-    means.  Codes are numbered by value on that small result, and at most
-    ``max_categories + 1`` codes per column come back to the driver with the means.
+    coded column (its distinct values) plus the empty set, whose row carries the means.
     """
     coded = list(COMPACT_CONSTANT_FILLS)
     base = history.select(
         *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in COMPACT_CONSTANT_FILLS.items()],
         *[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in COMPACT_MEAN_COLUMNS],
     )
-    n = len(coded)
-    full = (1 << n) - 1
+    full = (1 << len(coded)) - 1
+    column_of = {full - (1 << (len(coded) - 1 - i)): c for i, c in enumerate(coded)}
     grouped = base.groupingSets([[F.col(c)] for c in coded] + [[]], *[F.col(c) for c in coded]).agg(
         F.grouping_id().alias("gid"), *[F.avg(c).alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS]
     )
-    column = None
-    value = None
-    for i, c in enumerate(coded):
-        cond = F.col("gid") == F.lit(full - (1 << (n - 1 - i)))
-        column = F.when(cond, F.lit(c)) if column is None else column.when(cond, F.lit(c))
-        value = F.when(cond, F.col(c)) if value is None else value.when(cond, F.col(c))
-    entries = grouped.where(F.col("gid") != F.lit(full)).select(column.alias("column"), value.alias("value"))
-    ranked = entries.withColumn("_rank", F.row_number().over(Window.partitionBy("column").orderBy("value")))
-    kept = ranked.where(F.col("_rank") <= F.lit(max_categories + 1)).select(
-        "column",
-        "value",
-        (F.col("_rank") - 1).cast("int").alias("code"),
-        *[F.lit(None).cast("double").alias(f"mean_{c}") for c in COMPACT_MEAN_COLUMNS],
-    )
-    totals = grouped.where(F.col("gid") == F.lit(full)).select(
-        F.lit(None).cast("string").alias("column"),
-        F.lit(None).cast("string").alias("value"),
-        F.lit(None).cast("int").alias("code"),
-        *[f"mean_{c}" for c in COMPACT_MEAN_COLUMNS],
-    )
-    rows = kept.unionByName(totals).collect()
-
-    labels: dict[str, list[tuple[int, str]]] = {c: [] for c in coded}
-    means: dict[str, float | None] = {c: None for c in COMPACT_MEAN_COLUMNS}
-    for r in rows:
-        if r["column"] is None:
+    labels: dict[str, list[str]] = {c: [] for c in coded}
+    means: dict[str, float | None] = dict.fromkeys(COMPACT_MEAN_COLUMNS)
+    for r in grouped.collect():
+        if r["gid"] == full:
             means = {c: r[f"mean_{c}"] for c in COMPACT_MEAN_COLUMNS}
         else:
-            labels[r["column"]].append((r["code"], r["value"]))
-    too_big = sorted(c for c, pairs in labels.items() if len(pairs) > max_categories)
-    if too_big:
-        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
+            labels[column_of[r["gid"]]].append(r[column_of[r["gid"]]])
     fills = constant_fill(COMPACT_CONSTANT_FILLS) + FillPlan([Fill(c, "mean", means[c], as_double=True) for c in COMPACT_MEAN_COLUMNS])
-    return CompactPreparation(fills, {c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()})
+    return CompactPreparation(fills, {c: sorted(values) for c, values in labels.items()})
 
 
 def approval_forest(seed: int = 42, max_depth: int = 30, num_trees: int = 20) -> RandomForestClassifier:
@@ -204,11 +182,17 @@ class ApprovalModel:
         return ApprovalModel(pipeline, labels)
 
 
-def fit_approval_model(history: DataFrame, seed: int = 42, max_depth: int = 30) -> tuple[ApprovalModel, DataFrame]:
-    """Fit the recipe and the forest on every row; returns the model and its training examples."""
+def fit_approval_model(
+    history: DataFrame, seed: int = 42, max_depth: int = 30, sample_rows: int = 5_000_000
+) -> tuple[ApprovalModel, DataFrame]:
+    """Fit the recipe on every row and the forest on about ``sample_rows`` of them at most.
+
+    The bound keeps fully grown trees within the memory of the driver, which holds them all.
+    Returns the model and its training examples.
+    """
     prep = fit_compact_preparation(history)
     coded = prep.prep_stage().transform(history).withColumn("label", F.col(f"{LABEL_COLUMN}_code"))
-    training = prep.assembler().transform(spread_for_training(coded, ["Loan_ID", *FEATURE_INPUTS, "label"]))
+    training = prep.assembler().transform(spread_for_training(coded, ["Loan_ID", *FEATURE_INPUTS, "label"], sample_rows))
     forest = approval_forest(seed=seed, max_depth=max_depth).fit(training)
     model = ApprovalModel(PipelineModel([prep.prep_stage(), prep.assembler(), forest]), prep.label_labels())
     return model, training

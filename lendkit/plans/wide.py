@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import is_missing
-from lendkit.operators.encode import (
-    DEFAULT_MAX_CATEGORIES,
-    code_expr,
-    collect_labels,
-    frequency_dictionary,
-    one_hot_expr,
-    one_hot_slot_sql,
-)
+from lendkit.operators.encode import code_expr, frequency_labels, one_hot_expr, one_hot_slot_sql
 from lendkit.operators.impute import FillPlan, fit_mean_and_mode_fills
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
@@ -71,12 +64,6 @@ def clean_history(history: DataFrame, fills: FillPlan) -> DataFrame:
     return add_derived(fills.apply(history)).where(F.col("Education").isNotNull())
 
 
-def fit_dictionaries(clean: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Frequency-ordered labels of the seven category columns."""
-    dictionary = frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS, limit=max_categories + 1)
-    return collect_labels(dictionary, WIDE_CATEGORY_COLUMNS, max_categories)
-
-
 def complete_condition(df: DataFrame) -> Column:
     """True when no example input is NULL or NaN."""
     return ~reduce(lambda a, b: a | b, [is_missing(df, c) for c in EXAMPLE_INPUTS])
@@ -112,17 +99,24 @@ class WidePreparation:
         return clean_history(history, self.fills)
 
     def stages(self) -> list:
-        """JVM pipeline stages from raw history rows to a ``features`` vector."""
+        """JVM pipeline stages from raw history rows to a ``features`` vector.
+
+        Like the examples, they leave out rows with a value still missing after the fills.
+        """
         types = {f.name: f.dataType for f in HISTORY_SCHEMA.fields}
         fill_sql = self.fills.sql_select(HISTORY_COLUMNS, types)
         derived = (
             "CASE WHEN ApplicantIncome IS NOT NULL AND CoapplicantIncome IS NOT NULL AND NOT isnan(CoapplicantIncome) "
             "THEN CAST(ApplicantIncome AS DOUBLE) + CoapplicantIncome END AS total_income"
         )
+        complete = " AND ".join(
+            [f"{ident(c)} IS NOT NULL" for c in EXAMPLE_INPUTS]
+            + [f"NOT isnan(CAST({ident(c)} AS DOUBLE))" for c in WIDE_NUMERIC_FEATURES]
+        )
         prep = SQLTransformer(
             statement=(
-                f"SELECT *, try_divide(total_income, CAST(LoanAmount AS DOUBLE)) AS ratio, {feature_sql(self.labels)} "
-                f"FROM (SELECT {fill_sql}, {derived} FROM __THIS__)"
+                f"SELECT * FROM (SELECT *, try_divide(total_income, CAST(LoanAmount AS DOUBLE)) AS ratio, "
+                f"{feature_sql(self.labels)} FROM (SELECT {fill_sql}, {derived} FROM __THIS__)) WHERE {complete}"
             )
         )
         assembler = VectorAssembler(inputCols=WIDE_NUMERIC_FEATURES + slot_names(self.labels), outputCol="features")
@@ -149,10 +143,10 @@ def feature_array_sql(labels: dict[str, list[str]]) -> str:
     return "array(" + ", ".join(numbers + slots) + ")"
 
 
-def fit_wide_preparation(spark: SparkSession, history: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> WidePreparation:
+def fit_wide_preparation(spark: SparkSession, history: DataFrame) -> WidePreparation:
     """Fit fills on the given rows, then dictionaries on their cleaned version."""
     fills = fit_wide_fills(spark, history)
-    labels = fit_dictionaries(clean_history(history, fills), max_categories)
+    labels = frequency_labels(clean_history(history, fills), WIDE_CATEGORY_COLUMNS)
     return WidePreparation(fills, labels)
 
 

@@ -56,8 +56,8 @@ APPLICATION_FIELDS = ["dep", "edu", "sel", "inc", "loanam", "crehist", "area"]
 APPLICATION_SCHEMA = T.StructType(
     [
         T.StructField("application_id", T.LongType()),
-        T.StructField("submitted_at", T.TimestampType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
     ]
     + [T.StructField(f, T.StringType()) for f in APPLICATION_FIELDS]
 )
@@ -86,6 +86,24 @@ NA_TOKENS = [
     "null",
 ]
 
+# Standard spellings of the history's categories.
+STANDARD_NAMES = {
+    "Gender": ["Male", "Female"],
+    "Married": ["Yes", "No"],
+    "Self_Employed": ["Yes", "No"],
+    "Education": ["Graduate", "Not Graduate"],
+    "Property_Area": ["Rural", "Semiurban", "Urban"],
+    "Loan_Status": ["Y", "N"],
+}
+
+# The categories that the codes of the application form stand for, in the order of the codes.
+FORM_CODES = {
+    "dep": ["0", "1", "2", "3+"],
+    "edu": ["Graduate", "Not Graduate"],
+    "sel": ["No", "Yes"],
+    "area": ["Rural", "Semiurban", "Urban"],
+}
+
 # The six columns the model-comparison recipe fills with their most frequent value.
 MODE_COLUMNS = [
     "Loan_Amount_Term",

@@ -4,7 +4,6 @@ from lendkit.sources.applications import validate_applications
 from lendkit.sources.csv import read_csv, read_csv_na
 from lendkit.sources.history_text import (
     history_text_rejects,
-    infer_column_types,
     load_history_text,
     na_token_counts,
     parse_history_text,
@@ -16,7 +15,6 @@ __all__ = [
     "read_csv",
     "read_csv_na",
     "history_text_rejects",
-    "infer_column_types",
     "load_history_text",
     "na_token_counts",
     "parse_history_text",

@@ -18,6 +18,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).csv(path)
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV with every field as text, also those with quotes or line breaks inside.
+
+    Columns go by the header.  All files under ``path`` must have theirs in one order.
+    """
+    return spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+
+
 def read_csv_na(spark: SparkSession, path: str, schema: T.StructType, na_values: list[str] | None = None) -> DataFrame:
     """A headed CSV where missing-value tokens such as ``NA`` also mean NULL.
 

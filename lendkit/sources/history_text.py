@@ -127,45 +127,3 @@ def na_token_counts(text: DataFrame, tokens: list[str] | None = None) -> DataFra
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("column", "token", "rows")
     )
-
-
-# Candidate types tried from narrowest to widest, as a CSV reader's inference does.
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(?i)[+-]?(nan|inf|infinity)$"
-_BOOLEAN_PATTERN = r"(?i)^(true|false)$"
-
-
-def infer_column_types(text: DataFrame) -> DataFrame:
-    """Infer a type per column of a text table, as a CSV reader with inference would.
-
-    A value is present unless NULL or empty.  The type is the narrowest of int,
-    bigint, double and boolean that reads every present value, else string; a column
-    without present values is string.  One aggregation computes all columns at once.
-    """
-    aggs = []
-    for c in text.columns:
-        v = F.col(c)
-        present = v.isNotNull() & (v != F.lit(""))
-        as_long = F.when(v.rlike(_INT_PATTERN), v.try_cast("bigint"))
-        aggs += [
-            F.count_if(present).alias(f"{c}__present"),
-            F.count_if(~present).alias(f"{c}__empty"),
-            F.count_if(present & ~(as_long.isNotNull() & (as_long == as_long.cast("int")))).alias(f"{c}__not_int"),
-            F.count_if(present & as_long.isNull()).alias(f"{c}__not_long"),
-            F.count_if(present & ~v.rlike(_DOUBLE_PATTERN)).alias(f"{c}__not_double"),
-            F.count_if(present & ~v.rlike(_BOOLEAN_PATTERN)).alias(f"{c}__not_boolean"),
-        ]
-    stats = text.agg(*aggs)
-    rows = []
-    for c in text.columns:
-        p = F.col(f"{c}__present")
-        inferred = (
-            F.when(p == 0, F.lit("string"))
-            .when(F.col(f"{c}__not_int") == 0, F.lit("int"))
-            .when(F.col(f"{c}__not_long") == 0, F.lit("bigint"))
-            .when(F.col(f"{c}__not_double") == 0, F.lit("double"))
-            .when(F.col(f"{c}__not_boolean") == 0, F.lit("boolean"))
-            .otherwise(F.lit("string"))
-        )
-        rows.append(F.struct(F.lit(c).alias("column"), inferred.alias("inferred_type"), p.alias("present_values"), F.col(f"{c}__empty").alias("empty_values")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

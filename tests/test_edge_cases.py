@@ -132,16 +132,19 @@ def test_train_test_split_by_key_is_disjoint_and_complete(spark):
     assert r_train.count() + r_test.count() == df.count()
 
 
-def test_dictionary_size_is_checked(spark):
-    import pytest
-
-    from lendkit.operators.encode import collect_labels, frequency_dictionary
-
-    df = spark.createDataFrame([(f"v{i % 7}", "a") for i in range(50)], "x string, y string")
-    labels = collect_labels(frequency_dictionary(df, ["x", "y"]), ["x", "y"], max_categories=7)
-    assert len(labels["x"]) == 7 and labels["y"] == ["a"]
-    with pytest.raises(ValueError, match="too many categories"):
-        collect_labels(frequency_dictionary(df, ["x"]), ["x"], max_categories=6)
+def test_columns_of_many_values_are_coded(spark):
+    from lendkit.operators.encode import code_expr, frequency_dictionary, frequency_labels, sorted_dictionary
+
+    names = sorted(f"v{i}" for i in range(20_000))
+    df = spark.createDataFrame([(n, "a") for n in names] + [("v7", None)], "x string, y string")
+    codes = {r.value: r.code for r in sorted_dictionary(df, ["x", "y"]).where("column = 'x'").collect()}
+    assert codes == {n: i for i, n in enumerate(names)}
+    by_rows = ["v7", *(n for n in names if n != "v7")]
+    assert [r.value for r in frequency_dictionary(df, ["x"]).orderBy("code").collect()] == by_rows
+    labels = frequency_labels(df, ["x", "y"])
+    assert labels == {"x": by_rows, "y": ["a"]}
+    coded = df.where("x IN ('v7', 'v9999')").select("x", code_expr("x", labels["x"]).alias("code")).distinct()
+    assert {r.x: r.code for r in coded.collect()} == {"v7": 0.0, "v9999": 19_999.0}
 
 
 def test_count_where_counts_each_predicate(spark):

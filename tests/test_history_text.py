@@ -3,7 +3,6 @@
 from lendkit.schema import HISTORY_TEXT_SCHEMA
 from lendkit.sources.history_text import (
     history_text_rejects,
-    infer_column_types,
     load_history_text,
     na_token_counts,
     read_loaded_history,
@@ -72,36 +71,22 @@ def test_token_counts(spark):
     assert all(v > 0 for v in got.values())
 
 
-def test_type_inference(spark):
-    raw = spark.createDataFrame([("1", "2.5", "x", "", "true"), ("2", "3", "y", None, "false")], "a string, b string, c string, d string, e string")
-    got = {r.column: r.inferred_type for r in infer_column_types(raw).collect()}
-    assert got == {"a": "int", "b": "double", "c": "string", "d": "string", "e": "boolean"}
-
-
-def test_type_inference_agrees_with_csv_reader(spark, scratch):
-    import csv
-    import os
-
-    from pyspark.sql import types as T
-
-    from lendkit.sources.csv import read_csv
+def test_csv_gives_the_same_clean_history(spark, scratch):
+    from conftest import data_root
+    from lendkit import jobs
+    from lendkit.plans import wide
+    from lendkit.sources.tables import read_history_text
 
-    # Invented export columns: whole numbers, decimals, text and missing tokens.
-    rows = [
-        ("LN1", "360", "2.5", "Male", "1", "12"),
-        ("LN2", "180", "3", "", "0", "NA"),
-        ("LN3", "480", "", "Female", "", "7"),
-    ]
-    header = ["Loan_ID", "term", "amount", "gender", "credit", "mixed"]
-    path = os.path.join(scratch, "export.csv")
-    with open(path, "w", newline="") as f:
-        writer = csv.writer(f)
-        writer.writerow(header)
-        writer.writerows(rows)
-    inferred = read_csv(spark, path).schema
-    ours = {r.column: r.inferred_type for r in infer_column_types(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in header))).collect()}
-    names = {T.IntegerType(): "int", T.LongType(): "bigint", T.DoubleType(): "double", T.StringType(): "string", T.BooleanType(): "boolean"}
-    assert {f.name: names[f.dataType] for f in inferred.fields} == ours
+    raw = read_history_text(spark, f"{data_root()}/odd/history_text.parquet")
+    turned = raw.select(*reversed(raw.columns)).repartition(3)
+    turned.write.options(header=True, escape='"').csv(f"{scratch}/csv")
+    loaded = load_history_text(raw)
+    expected = wide.clean_history(loaded, wide.fit_wide_fills(spark, loaded))
+    found = jobs.clean_csv_history(spark, f"{scratch}/csv")
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).count() == 0
+    types = {r["column"]: r.inferred_type for r in jobs.csv_column_types(spark, f"{scratch}/csv").collect()}
+    assert types["Loan_ID"] == "string" and len(types) == 13
 
 
 def test_load_jobs_account_for_every_raw_row(spark):

@@ -62,8 +62,23 @@ def test_saved_comparison_model_scores_raw_rows(fitted, spark, small, scratch):
     history = read_loan_history(spark, f"{small}/loan_history.parquet")
     clean = fitted.split.preparation.clean(history)
     complete = clean.where(complete_condition(clean))
-    scored = loaded.transform(complete.select(*history.columns))
-    assert scored.count() == complete.count()
+    scored = loaded.transform(history).agg(F.count("*").alias("rows"), F.sum("prediction").alias("ones")).first()
+    assert scored.rows == complete.count() and 0 < scored.ones < scored.rows
+
+
+def test_unseen_category_gets_a_decision(approval):
+    history, model = approval
+    unseen = history.limit(3).withColumn("Education", F.lit("graduate"))
+    assert all(r.prediction in (0.0, 1.0) for r in model.pipeline.transform(unseen).collect())
+
+
+def test_group_outcomes_add_up(fitted):
+    rows = comparison.group_outcomes(fitted).collect()
+    sizes = {}
+    for r in rows:
+        assert r.both_approved <= min(r.past_approved, r.predicted_approved)
+        sizes[r.model, r.attribute] = sizes.get((r.model, r.attribute), 0) + r["rows"]
+    assert set(sizes.values()) == {fitted.split.sizes()[1]} and len(sizes) == 8
 
 
 @pytest.fixture(scope="module")
