@@ -17,7 +17,7 @@ from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import missing_flags
 from lendkit.functions.split import key_bucket, split_side
 from lendkit.operators import profile
-from lendkit.operators.encode import frequency_dictionary
+from lendkit.operators.encode import dictionary_labels, frequency_dictionary
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
@@ -235,14 +235,20 @@ def wide_feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled wide feature arrays; writes them, the rows set aside and the dictionaries."""
-    prep, clean = _clean(spark, data_dir)
+    """Labelled wide feature arrays; writes them, the rows set aside and the dictionaries.
+
+    The history is read three times: for the fill values, for the dictionaries, and to write
+    the examples and, in a folder of their own, the rows set aside.
+    """
+    h = _history(spark, data_dir)
+    fills = wide.fit_wide_fills(spark, h)
+    clean = wide.clean_history(h, fills)
     out = new_work_dir(spark, "wide_training_examples")
+    frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS).write.parquet(f"{out}/dictionaries")
+    prep = wide.WidePreparation(fills, dictionary_labels(spark.read.parquet(f"{out}/dictionaries"), WIDE_CATEGORY_COLUMNS))
     wide.feature_slots(spark, prep.labels).coalesce(1).write.parquet(f"{out}/feature_slots")
-    frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS).coalesce(1).write.parquet(f"{out}/dictionaries")
-    wide.example_rejects(clean).write.parquet(f"{out}/rejects")
-    prep.examples(clean).write.parquet(f"{out}/examples")
-    return spark.read.parquet(f"{out}/examples")
+    prep.examples_and_rejects(clean).write.partitionBy("complete").parquet(f"{out}/examples")
+    return spark.read.parquet(f"{out}/examples").where("complete = 'true'").select("Loan_ID", "features", "label")
 
 
 def wide_examples_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,15 +290,13 @@ def _comparison(spark: SparkSession, data_dir: str, names: list[str]):
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC area of four classifiers on one stored keyed split."""
     fitted = _comparison(spark, data_dir, comparison.MODEL_NAMES)
-    parts = [comparison.model_auc(fitted, n).select("model", "auc_pct") for n in comparison.MODEL_NAMES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return comparison.model_areas(fitted).select("model", "auc_pct")
 
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return comparison.model_auc(_comparison(spark, data_dir, [name]), name)
+    fitted = _comparison(spark, data_dir, [name])
+    train, test = (F.lit(n).cast("long") for n in fitted.split.sizes())
+    return comparison.model_areas(fitted).select("model", train.alias("train_rows"), test.alias("test_rows"), "auc_pct")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,14 @@ def sorted_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     return _numbered(df, cols, [F.asc("value")])
 
 
+def dictionary_labels(dictionary: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Each column's values in the order of their codes, from a dictionary table."""
+    found: dict[str, list[str]] = {c: [] for c in cols}
+    for r in dictionary.orderBy("column", "code").collect():
+        found[r["column"]].append(r["value"])
+    return found
+
+
 def frequency_labels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Each column's values in the order of their codes by frequency, for a fitted preparation."""
     found: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}

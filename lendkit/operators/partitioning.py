@@ -31,14 +31,3 @@ def spread_for_training(df: DataFrame, order_by: list[str], sample_rows: int | N
         rows = sample_rows
     tasks = max(LEAST_TASKS, -(-rows // ROWS_PER_TASK))
     return copies.repartition(tasks, *cols, "_copy").sortWithinPartitions(*order_by, "_copy").drop("_copy")
-
-
-def ensure_parallelism(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin a small input over the cores before CPU-heavy row work.
-
-    A few small files arrive as one or two partitions and would parse or assemble on
-    one or two cores.  Inputs that already have at least ``partitions`` partitions
-    (any large table) pass through unchanged, so no shuffle is added at scale.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)

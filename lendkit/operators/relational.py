@@ -1,4 +1,4 @@
-"""Projections, filters and a repeatable preview."""
+"""Filters and a repeatable preview."""
 
 from __future__ import annotations
 
@@ -8,19 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop columns, refusing names the table does not have."""
-    unknown = [c for c in cols if c not in df.columns]
-    if unknown:
-        raise ValueError(f"cannot drop unknown columns: {unknown}")
-    return df.drop(*cols)
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose column equals a literal exactly; NULL never matches."""
     return df.where(F.col(col) == F.lit(value))

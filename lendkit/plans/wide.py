@@ -135,6 +135,17 @@ class WidePreparation:
         complete = clean.where(complete_condition(clean)).withColumn("label", self.label()).where(F.col("label").isNotNull())
         return complete.select("Loan_ID", F.expr(feature_array_sql(self.labels)).alias("features"), "label", *(keep or []))
 
+    def examples_and_rejects(self, clean: DataFrame) -> DataFrame:
+        """All cleaned rows in one pass: examples (``complete``), and rejects with the first missing ``field``."""
+        complete, features = complete_condition(clean), F.expr(feature_array_sql(self.labels))
+        return clean.select(
+            "Loan_ID",
+            F.when(complete, features).alias("features"),
+            F.when(complete, self.label()).alias("label"),
+            first_missing(clean).alias("field"),
+            complete.alias("complete"),
+        )
+
 
 def feature_array_sql(labels: dict[str, list[str]]) -> str:
     """The wide feature vector of a cleaned row as one SQL array expression."""

@@ -27,13 +27,13 @@ def fitted(spark, small, tmp_path_factory):
 
 
 def test_comparison_areas_within_bounds(fitted, spark, small):
-    rows = {r.model: r for n in comparison.MODEL_NAMES for r in comparison.model_auc(fitted, n).collect()}
+    rows = {r.model: r for r in comparison.model_areas(fitted).collect()}
     assert set(rows) == set(comparison.MODEL_NAMES)
     for name, r in rows.items():
         assert 65 <= r.auc_pct <= 90, (name, r.auc_pct)
     examples = jobs.wide_training_examples(spark, small).count()
-    r = rows["logistic_regression"]
-    assert r.train_rows + r.test_rows == examples
+    assert sum(fitted.split.sizes()) == examples
+    assert {r.positives + r.negatives for r in rows.values()} == {fitted.split.sizes()[1]}
 
 
 def test_split_keeps_ids_together(fitted):
