@@ -9,6 +9,8 @@ gets stuck, larger tables are tried.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,17 @@ HASHES = 3
 CELLS = 12_288
 RETRIES = 2
 PEEL_ROUNDS = 12
-#: Texts below this length are cut at sentence ends too, since they have few lines.
-SHORT_TEXT = 4000
-LINES, SENTENCES = r"\s*\n\s*", r"\s*\n\s*|(?<=[.!?])\s+"
+#: Paragraphs end with a line or a sentence.  Looking for white space first makes the search faster.
+PARAGRAPH_END = r"(?=\s)(?:\s*\n\s*|(?<=[.!?])\s+)"
 CELL = "struct<cell:bigint,n:bigint,key:bigint,check:bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs; none for a NULL or blank text."""
-    text = F.coalesce(text, F.lit(""))
-    parts = F.when(F.length(text) < SHORT_TEXT, F.split(text, SENTENCES)).otherwise(F.split(text, LINES))
+    """The distinct digests of a text's paragraphs; none for a NULL or blank text.
+
+    Texts of every length are cut alike, so that versions of different length stay comparable.
+    """
+    parts = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
@@ -44,26 +47,34 @@ def _entries(key: Column, n: Column, cells: Column) -> Column:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once: an array of one element gives it a name."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _combined(entries: Column) -> Column:
-    """One cell for all entries of a cell; those that cancel out are left out."""
-
-    def add(state: Column, e: Column) -> Column:
-        last = state["last"]
-        same = last["cell"] == e["cell"]
-        merged = F.struct(
-            e["cell"].alias("cell"),
-            (F.when(same, last["n"]).otherwise(0) + e["n"]).alias("n"),
-            F.when(same, last["key"].bitwiseXOR(e["key"])).otherwise(e["key"]).alias("key"),
-            F.when(same, last["check"].bitwiseXOR(e["check"])).otherwise(e["check"]).alias("check"),
-        )
-        done = F.when(same, state["done"]).otherwise(F.concat(state["done"], F.array(last)))
-        return F.struct(done.alias("done"), merged.alias("last"))
-
-    none = F.struct(*(F.lit(v).cast("long").alias(k) for k, v in (("cell", -1), ("n", 0), ("key", 0), ("check", 0))))
-    start = F.struct(F.array().cast(f"array<{CELL}>").alias("done"), none.alias("last"))
-    all_cells = lambda state: F.concat(state["done"], F.array(state["last"]))
+    """One cell for all entries of a cell; those that cancel out are left out.
+
+    The time grows with the number of entries, however many cells there are.
+    """
+    none = F.lit(0).cast("long")
+
+    def merged(same: Column) -> Column:
+        xor = lambda name: F.aggregate(same, none, lambda total, e: total.bitwiseXOR(e[name])).alias(name)
+        n = F.aggregate(same, none, lambda total, e: total + e["n"]).alias("n")
+        return F.struct(F.get(same, F.lit(0))["cell"].alias("cell"), n, xor("key"), xor("check"))
+
+    def cells(ordered: Column) -> Column:
+        new = lambda e, i: F.when((i == 0) | (F.get(ordered, i - 1)["cell"] != e["cell"]), i)
+        return _with(F.array_compact(F.transform(ordered, new)), lambda firsts: F.transform(firsts, cell(ordered, firsts)))
+
+    def cell(ordered: Column, firsts: Column) -> Callable[[Column, Column], Column]:
+        end = lambda k: F.coalesce(F.get(firsts, k + 1), F.size(ordered))
+        several = lambda first, k: _with(F.slice(ordered, first + 1, end(k) - first), merged)
+        return lambda first, k: F.when(end(k) - first == 1, F.get(ordered, first)).otherwise(several(first, k))
+
     full = lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0)
-    return F.filter(F.aggregate(F.sort_array(entries), start, add, all_cells), full)
+    return F.filter(_with(F.sort_array(entries), cells), full)
 
 
 def sketch(digests: Column, cells: Column | int = CELLS) -> Column:
