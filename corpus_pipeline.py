@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendkit.llm.byte_bpe import default_definition
 from lendkit.llm.language_id import UNKNOWN, language_of, learn_profiles
-from lendkit.llm.mixing import mix_sources
+from lendkit.llm.mixing import uses_in_order
 from lendkit.llm.packing import pack_documents
 from lendkit.llm.queries import MIX_EPOCHS, held_out_quarter, secret_ratios, source_schedule, word_count
 from lendkit.llm.secrets import redact, secret_spans
@@ -47,8 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that a source's target cuts keeps its first words.
     """
     sized = docs.withColumn("_words", word_count("text"))
-    mixed = mix_sources(sized, source_schedule(docs), MIX_EPOCHS, size_col="_words")
-    used = mixed.select("row", F.explode("uses").alias("use")).select("row.*", F.col("use.words").alias("_used"))
+    mixed = uses_in_order(sized, source_schedule(docs), MIX_EPOCHS, size_col="_words")
+    used = mixed.select("row.*", F.col("use.words").alias("_used"))
     first_words = F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, F.col("_used").cast("int"))
     text = F.when(F.col("_used") < F.col("_words"), F.array_join(first_words, "")).otherwise(F.col("text"))
     return used.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

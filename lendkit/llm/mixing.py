@@ -65,21 +65,10 @@ def source_targets(sources: DataFrame, words: float, most_passes: int) -> DataFr
     return sources.withColumn("target", F.least(most, F.lit(level) * F.col("area")))
 
 
-def mix_sources(
-    docs: DataFrame, schedule: DataFrame, epochs: float, most_passes: int = 2, id_col: str = "doc_id",
-    source_col: str = "source", size_col: str = "size",
+def _placed(
+    docs: DataFrame, schedule: DataFrame, epochs: float, most_passes: int, id_col: str, source_col: str, size_col: str
 ) -> DataFrame:
-    """Assign the documents' places in a training run of ``epochs`` times all their words.
-
-    Returns a row per row of ``docs``, sorted by its first place in the run: ``row`` (all its
-    columns, so that names can't clash), ``source_size``, ``target`` (its source's words in the
-    run), ``taken`` (its own, repeats counted) and ``uses``, an array of ``position`` (0 to 1)
-    and ``words``.  A use has all words of the document but for the last one of its source,
-    which ends at the target.
-
-    ``docs`` is read twice.  A NULL size counts as 0.  A NULL source is a source of its own;
-    one without a schedule is not used.  Repeated rows are taken each.  An empty table gives no row.
-    """
+    """Every row's ``uses`` as ``mix_sources`` returns them, not sorted yet."""
     order = F.xxhash64(F.col(id_col))
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -112,8 +101,36 @@ def mix_sources(
         due = _when_due(F.col("segments"), start / F.col("target") * F.col("area"))
         used = F.least(F.col("words"), whole - start)
         uses.append(F.when(used > 0, F.struct(due.alias("position"), used.alias("words"))))
-    placed = placed.withColumn("uses", F.array_compact(F.array(*uses)))
+    return placed.withColumn("uses", F.array_compact(F.array(*uses)))
+
+
+def mix_sources(
+    docs: DataFrame, schedule: DataFrame, epochs: float, most_passes: int = 2, id_col: str = "doc_id",
+    source_col: str = "source", size_col: str = "size",
+) -> DataFrame:
+    """Assign the documents' places in a training run of ``epochs`` times all their words.
+
+    Returns a row per row of ``docs``, sorted by its first place in the run: ``row`` (all its
+    columns, so that names can't clash), ``source_size``, ``target`` (its source's words in the
+    run), ``taken`` (its own, repeats counted) and ``uses``, an array of ``position`` (0 to 1)
+    and ``words``.  A use has all words of the document but for the last one of its source,
+    which ends at the target.
+
+    ``docs`` is read twice.  A NULL size counts as 0.  A NULL source is a source of its own;
+    one without a schedule is not used.  Repeated rows are taken each.  An empty table gives no row.
+    """
+    placed = _placed(docs, schedule, epochs, most_passes, id_col, source_col, size_col)
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda sum_, use: sum_ + use["words"])
     return placed.orderBy(F.get(F.col("uses"), F.lit(0))["position"], "order").select(
         "row", "source_size", "target", taken.alias("taken"), "uses"
     )
+
+
+def uses_in_order(
+    docs: DataFrame, schedule: DataFrame, epochs: float, most_passes: int = 2, id_col: str = "doc_id",
+    source_col: str = "source", size_col: str = "size",
+) -> DataFrame:
+    """The uses that ``mix_sources`` finds, a row each in training order: ``row`` and ``use``."""
+    placed = _placed(docs, schedule, epochs, most_passes, id_col, source_col, size_col)
+    uses = placed.select("row", "order", F.explode("uses").alias("use"))
+    return uses.orderBy("use.position", "order").select("row", "use")
