@@ -17,8 +17,6 @@ from lendkit.llm.simhash import group_near_duplicates
 from lendkit.session import new_work_dir
 from lendkit.sources.tables import table_path
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter; the others' ``lang`` becomes the predicted language."""
@@ -44,14 +42,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents until the sources have their weights, in training order.
 
-    A document that a source's target cuts keeps its first words.
+    Documents stay whole: the last one of a source is used if that comes nearer to its target.
     """
     sized = docs.withColumn("_words", word_count("text"))
     mixed = uses_in_order(sized, source_schedule(docs), MIX_EPOCHS, size_col="_words")
-    used = mixed.select("row.*", F.col("use.words").alias("_used"))
-    first_words = F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, F.col("_used").cast("int"))
-    text = F.when(F.col("_used") < F.col("_words"), F.array_join(first_words, "")).otherwise(F.col("text"))
-    return used.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    whole = F.col("use.words") * 2 >= F.col("row._words")
+    return mixed.where(whole).select("row.*").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

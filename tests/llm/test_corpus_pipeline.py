@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+from collections import Counter
+
 import pytest
 
 from corpus_pipeline import mix
@@ -17,3 +19,8 @@ def test_second_copies_follow_one_pass_later(mixed):
     ids = [r["doc_id"] for r in mixed if r["source"] == "a"]
     assert len(set(ids[:10])) == 10
     assert ids[10:] == ids[:10]
+
+
+def test_mixed_documents_stay_whole(mixed):
+    assert all(r["text"] == " ".join([f"w{r['doc_id']}"] * 10) for r in mixed)
+    assert Counter(r["source"] for r in mixed) == {"a": 20, "b": 8, "c": 17}
