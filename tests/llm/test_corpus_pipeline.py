@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import mix
+from corpus_pipeline import keep_one_of_near_duplicates, mix
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +24,11 @@ def test_second_copies_follow_one_pass_later(mixed):
 def test_mixed_documents_stay_whole(mixed):
     assert all(r["text"] == " ".join([f"w{r['doc_id']}"] * 10) for r in mixed)
     assert Counter(r["source"] for r in mixed) == {"a": 20, "b": 8, "c": 17}
+
+
+def test_near_duplicates_with_odd_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("c")), (2, text("c")), (3, text("d")), (3, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert Counter(found) == Counter([(None, text("a")), (None, text("b")), (1, text("c")), (3, text("d"))])
