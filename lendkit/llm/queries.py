@@ -16,6 +16,7 @@ from lendkit.llm.mixing import mix_sources
 from lendkit.llm.neighbours import with_next_text
 from lendkit.llm.packing import pack_documents
 from lendkit.llm.passages import remove_repeated_passages
+from lendkit.llm.quality import held_out_fifth, learn_quality, score_quality
 from lendkit.llm.secrets import FORMS, find_secrets, labelled_strings, learn_characters
 from lendkit.llm.simhash import group_near_duplicates
 from lendkit.llm.storage import checkpointed
@@ -30,6 +31,8 @@ TOKEN_LIMIT = 512
 #: Weights of the sources in code-point order, repeating, and the words of the mix for each word.
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_EPOCHS = 1.5
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -152,3 +155,10 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that no earlier document has in the same 13-word passage."""
     kept = remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
     return kept.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labelled documents that are not held out."""
+    docs, held_out = _table(spark, data_dir, "documents"), held_out_fifth("doc_id")
+    scored = score_quality(docs, learn_quality(docs.where(~held_out), _table(spark, data_dir, "labels")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
