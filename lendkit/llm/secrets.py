@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,13 +62,19 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return secrets.where(F.length("string") >= LEAST_ASSIGNED).union(ordinary)
 
 
+def _pairs(string: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(a, b)`` for each two neighbouring characters, in a time that grows with the length."""
+    characters, others = F.split(string, ""), F.length(string) - 1
+    return F.zip_with(F.slice(characters, 1, others), F.slice(characters, 2, others), use)
+
+
 def learn_characters(labelled: DataFrame) -> list[float]:
     """Log-likelihood ratios of all pairs of ASCII characters, secret to ordinary.
 
     ``labelled`` has ``string`` and ``secret``.  Pairs are counted by Spark; the driver gets a
     row per pair and label.  Without examples of one kind, its characters count as even.
     """
-    pairs = F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substr("string", i, F.lit(2)))
+    pairs = _pairs(F.col("string"), lambda a, b: F.concat(a, b))
     strings = labelled.where((F.length("string") > 1) & F.col("string").rlike(r"^\p{ASCII}+$"))
     counted = strings.select("secret", F.explode(pairs).alias("pair")).groupBy("secret", "pair").count().collect()
     counts = {(r["secret"], r["pair"]): r["count"] for r in counted}
@@ -85,9 +92,8 @@ def learn_characters(labelled: DataFrame) -> list[float]:
 def randomness(string: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of an ASCII string's character pairs: above 0 looks random."""
     table = F.from_json(F.lit(json.dumps([round(r, 4) for r in ratios])), "array<double>")
-    code = lambda i: F.ascii(F.substr(string, i, F.lit(1)))
-    add = lambda total, i: total + F.get(table, code(i) * CODES + code(i + 1))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), add) / (F.length(string) - 1)
+    ratio = lambda a, b: F.get(table, F.ascii(a) * CODES + F.ascii(b))
+    return F.aggregate(_pairs(string, ratio), F.lit(0.0), lambda total, r: total + r) / (F.length(string) - 1)
 
 
 def secret_spans(docs: DataFrame, ratios: list[float], least_randomness: float = 0.5, text_col: str = "text") -> DataFrame:
