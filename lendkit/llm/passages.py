@@ -22,19 +22,24 @@ from lendkit.llm.fm_index import FmIndex
 from lendkit.llm.storage import checkpointed
 
 ANCHOR_WORDS = 3
+#: Bits and bytes of a word's number.  Of a million words, two share a number with a chance of 0.4;
+#: a passage is mistaken for another only where such a pair is all that sets them apart.
+WORD_BITS, WORD_BYTES = 40, 5
 #: Bytes of text for each shard; an index holds about three times its words.
 SHARD_BYTES = 4_000_000
 #: An odd multiplier and its inverse modulo 2**64, for digests of runs of words.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 INTERVALS = "doc_id long, start long, end long"
+COLUMNS = ("docs", "starts", "lengths")
 RUNS = "shard int, docs binary, starts binary, lengths binary, kinds binary, symbols binary"
 
 
 def _symbols(text: str | None) -> np.ndarray:
     """A number from 1 for each word."""
     words = (text or "").encode().split()
-    return np.maximum(np.fromiter(map(xxhash.xxh32_intdigest, words), np.uint32, len(words)), 1)
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.maximum(digests >> np.uint64(64 - WORD_BITS), np.uint64(1))
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -67,14 +72,16 @@ def _unpacked(packed: bytes, kind: type) -> np.ndarray:
 
 
 def _packed_ascending(numbers: np.ndarray) -> bytes:
-    """Ascending 32-bit numbers as their differences, high bytes together, which compress well."""
-    steps = np.diff(numbers, prepend=np.uint32(0)).astype("<u4")
-    return _packed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T))
+    """Ascending numbers of words as their differences, high bytes together, which compress well."""
+    steps = np.diff(numbers, prepend=np.uint64(0)).astype("<u8")
+    return _packed(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].T))
 
 
 def _unpacked_ascending(packed: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(_unpacked(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-    return np.cumsum(steps, dtype=np.uint32)
+    low = _unpacked(packed, np.uint8).reshape(WORD_BYTES, -1).T
+    steps = np.zeros((len(low), 8), np.uint8)
+    steps[:, :WORD_BYTES] = low
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
 class Runs:
@@ -83,7 +90,7 @@ class Runs:
     def __init__(self, ids: np.ndarray, texts: list, window: int):
         words = [_symbols(t) for t in texts]
         sizes = np.array(list(map(len, words)), np.int64)
-        self.symbols = np.concatenate([*words, np.zeros(window, np.uint32)])
+        self.symbols = np.concatenate([*words, np.zeros(window, np.uint64)])
         ends = np.cumsum(sizes)
         at = _spread(ends - sizes, np.maximum(sizes - window + 1, 0))  # where a window starts
         doc = np.repeat(np.arange(len(ids)), np.maximum(sizes - window + 1, 0))
@@ -137,7 +144,7 @@ def repeated_in_shard(
     if not len(docs):
         return docs, starts, starts
     at = np.cumsum(lengths + 1) - lengths - 1  # runs are set apart by a 0
-    text = np.zeros(int((lengths + 1).sum()), np.uint32)
+    text = np.zeros(int((lengths + 1).sum()), np.uint64)
     text[_spread(at, lengths)] = symbols
     kinds, text = np.unique(text, return_inverse=True)
     index = FmIndex(text, len(kinds), window)
@@ -186,7 +193,8 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
             sent = np.flatnonzero(~known)
             sent = sent[np.argsort(shard[sent], kind="stable")]
             numbers, firsts = np.unique(shard[sent], return_index=True)
-            out = [(-1, *(_packed(x.astype(np.int64)) for x in whole), b"", b"")]
+            # Found already: spread over all tasks by negative numbers, which are no shards.
+            out = [(-1 - int(ids[:1].sum()) % shards, *(_packed(x.astype(np.int64)) for x in whole), b"", b"")]
             for number, part in zip(numbers.tolist(), np.split(sent, firsts[1:]), strict=False):
                 kinds, words = np.unique(
                     runs.symbols[_spread(runs.at[part], runs.lengths[part])], return_inverse=True
@@ -202,15 +210,15 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
         held: list[dict] = []
 
         def found() -> pa.RecordBatch:
-            joined = lambda name: np.concatenate([_unpacked(r[name], np.int64) for r in held])
-            columns = [joined(name) for name in ("docs", "starts", "lengths")]
-            if held[0]["shard"] < 0:
-                return _interval_batch(*columns)
+            columns = [np.concatenate([_unpacked(r[name], np.int64) for r in held]) for name in COLUMNS]
             kinds = [_unpacked_ascending(r["kinds"]) for r in held]
             words = [k[_unpacked(r["symbols"], np.min_scalar_type(len(k)))] for k, r in zip(kinds, held, strict=True)]
             return _interval_batch(*repeated_in_shard(*columns, np.concatenate(words), window))
 
         for row in (r for batch in batches for r in batch.to_pylist()):
+            if row["shard"] < 0:
+                yield _interval_batch(*(_unpacked(row[name], np.int64) for name in COLUMNS))
+                continue
             if held and held[0]["shard"] != row["shard"]:
                 yield found()
                 held.clear()
