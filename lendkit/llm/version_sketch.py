@@ -131,13 +131,15 @@ def compare_versions(left: Column, right: Column, left_sketch: Column, right_ske
     """Paragraph digests that differ between two versions, as ``peel`` returns them.
 
     ``left`` and ``right`` are the versions' digests.  Their fingerprints are compared first;
-    larger tables that fit all digests of both follow only on failure.
+    larger tables that fit all digests of both follow only on failure, and in the end the digests
+    themselves.
     """
     tries = [peel(left_sketch, right_sketch)]
     for n in range(RETRIES):
         cells = HASHES * (F.size(left) + F.size(right) + 16) * 4 ** (n + 1)
         tries.append(peel(sketch(left, cells), sketch(right, cells), cells))
-    return F.coalesce(*tries)
+    exact = F.struct(F.array_except(left, right).alias("left"), F.array_except(right, left).alias("right"))
+    return F.coalesce(*tries, exact)
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
