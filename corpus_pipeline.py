@@ -19,10 +19,16 @@ from lendkit.sources.tables import table_path
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter; the others' ``lang`` becomes the predicted language."""
+    """Drop documents without any letter; the others' ``lang`` becomes the predicted language.
+
+    Without labelled rows to learn from, the others keep their ``lang``.  Repeated rows and those
+    with a NULL id are judged by their texts like all others.
+    """
     profiles = learn_profiles(docs.where(~held_out_quarter("doc_id")), "text", "lang", rows_per_language=2_000)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     lang = language_of(spark, F.col("text"), profiles)["lang"]
-    return docs.withColumn("lang", lang).where(F.col("lang") != UNKNOWN) if profiles else docs
+    return docs.withColumn("lang", lang).where(F.col("lang") != UNKNOWN)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +46,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
+    """Replace secrets in the texts by a mark; every row stays, also with a NULL text or id."""
     text = redact(F.col("text"), F.col("_secrets"))
     found = secret_spans(docs, secret_ratios(docs)).withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -58,7 +64,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences.
+
+    A NULL text is an end token alone; repeated rows are packed each.
+    """
     return pack_documents(docs, default_definition())
 
 
