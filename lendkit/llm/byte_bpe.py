@@ -31,8 +31,9 @@ _PIECE = (
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Texts are cut into parts of about this many characters, to bound the memory of one text.
 PART_CHARS = 1_000_000
-#: Pre-tokens remembered by one Python worker.
+#: Pre-tokens remembered by one Python worker, and the characters of one that is worth it.
 REMEMBERED = 400_000
+REMEMBERED_CHARS = 100
 
 
 def default_definition() -> str:
@@ -41,16 +42,18 @@ def default_definition() -> str:
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values and forgets all when it is full."""
+    """Remembers the values of short strings; computes the others and forgets all when it is full."""
 
     def __init__(self, make: Callable, limit: int = REMEMBERED):
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if len(key) <= REMEMBERED_CHARS:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -132,7 +135,8 @@ def text_parts(text: str, size: int = PART_CHARS) -> list[str]:
 def encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as little-endian unsigned 32-bit numbers.
 
-    Cached, so that a worker's later tasks go on with the pre-tokens it remembers.
+    Cached, so that a worker's later tasks go on with the pre-tokens it remembers; a task that
+    may be the last should clear the cache, which takes a large part of a worker's memory.
     """
     bpe = ByteBpe(definition)
 

@@ -174,6 +174,7 @@ def pack_documents(
                     yield Piece(doc_id, 0, len(ids) // ID_BYTES, memoryview(ids))
 
         yield from packed(pieces(), first.schema.field(0).type, last=False)
+        encoder.cache_clear()  # other jobs' tasks may run in this worker next
 
     def pack_leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
