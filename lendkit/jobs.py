@@ -9,8 +9,10 @@ the session's checkpoint folder (see ``lendkit.session``) and return what they w
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendkit.functions.derived import income_ratio, total_income
@@ -21,9 +23,9 @@ from lendkit.operators.encode import dictionary_labels, frequency_dictionary
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
-from lendkit.plans import compact, comparison, decisions, precedents, wide
+from lendkit.plans import approval_review, compact, comparison, decisions, growing_fills, model_versions, precedents, wide
 from lendkit.plans.merged import merge_histories
-from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
+from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, HISTORY_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
 from lendkit.session import checkpoint_dir, new_work_dir
 from lendkit.sources import applications as apps
 from lendkit.sources import history_text as text
@@ -37,6 +39,11 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loan_history(spark, table_path(data_dir, "loan_history"))
 
 
+def _on_side(side: str) -> Column:
+    """True for past applications on that side of the keyed split."""
+    return split_side(key_bucket(F.col("Loan_ID"))) == side
+
+
 def _history_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_history_text(spark, table_path(data_dir, "history_text"))
 
@@ -356,7 +363,7 @@ def csv_column_types(spark: SparkSession, csv_path: str) -> DataFrame:
 def clean_csv_history(spark: SparkSession, csv_path: str) -> DataFrame:
     """The cleaned history of headed CSV files; writes it and the rows that don't parse."""
     out = new_work_dir(spark, "clean_csv_history")
-    text.write_parsed_history(read_text_csv(spark, csv_path), f"{out}/load")
+    text.write_parsed_history(read_text_csv(spark, csv_path, HISTORY_COLUMNS), f"{out}/load")
     h = text.read_loaded_history(spark, f"{out}/load")
     wide.clean_history(h, wide.fit_wide_fills(spark, h)).write.parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
@@ -419,18 +426,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
-def _saved_approval_model(spark: SparkSession, data_dir: str) -> str:
+def _saved_approval_model(spark: SparkSession, data_dir: str, side: str | None = None) -> str:
     """The saved approval model for this history, fitted and saved on first use.
 
     The model folder is named by a digest of the history files and the forest's
     settings, under the session's checkpoint folder, so every decision job of a
     session uses one saved model and a changed history gets a new one.  The history
     is parsed only to fit.  A marker written last tells a whole model from a half one.
+    With ``side``, the model learns from that side of the keyed split only.
     """
     key = _input_fingerprint(spark, table_path(data_dir, "history_text"))
-    path = f"{checkpoint_dir(spark).rstrip('/')}/lendkit/approval_model-{key}-seed42-depth30-trees20"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lendkit/approval_model-{key}-seed42-depth30-trees20{f'-{side}' if side else ''}"
     if not _exists(spark, f"{path}-complete/_SUCCESS"):
-        model, _ = compact.fit_approval_model(_loaded_text(spark, data_dir))
+        history = _loaded_text(spark, data_dir)
+        model, _ = compact.fit_approval_model(history.where(_on_side(side)) if side else history)
         model.save(path)
         spark.range(1).write.mode("overwrite").parquet(f"{path}-complete")
     return path
@@ -452,23 +461,60 @@ def approval_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _split_approval_model(spark: SparkSession, data_dir: str) -> tuple[compact.ApprovalModel, DataFrame]:
+    """The saved model of the training side, and the history of both sides."""
+    model = compact.ApprovalModel.load(spark, _saved_approval_model(spark, data_dir, "train"))
+    return model, _loaded_text(spark, data_dir)
+
+
 def approval_forest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC area of the approval forest on a keyed split of the text history.
 
     Fill values, dictionaries and the forest are fitted on training rows only.
     """
-    h = _loaded_text(spark, data_dir)
-    side = split_side(key_bucket(F.col("Loan_ID")))
-    model, _ = compact.fit_approval_model(h.where(side == "train"))
-    scored = compact.approval_probability(model, model.pipeline.transform(h.where(side == "test")))
-    label = (F.col("Loan_Status_code") == F.lit(float(model.approved_index))).cast("double")
-    auc = roc_auc(scored.where(F.col("Loan_Status_code").isNotNull()), "approval_probability", label)
-    sizes = h.agg(F.count_if(side == "train").alias("a"), F.count_if(side == "test").alias("b")).first()
+    model, h = _split_approval_model(spark, data_dir)
+    auc = roc_auc(approval_review.judged_history(model, h.where(_on_side("test"))), "approval_probability", "past_approval")
+    sizes = h.agg(F.count_if(_on_side("train")).alias("a"), F.count_if(_on_side("test")).alias("b")).first()
     return auc.select(
         F.lit(sizes["a"]).cast("bigint").alias("train_rows"), F.lit(sizes["b"]).cast("bigint").alias("test_rows"), "auc_pct"
     )
 
 
+def tune_approval_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated quality and size of the approval forest by depth; saves a forest of the best depth apart."""
+    h = _loaded_text(spark, data_dir)
+    found = approval_review.tune_depth(h, [5, 10, 20, 30])
+    best = next(r["max_depth"] for r in found if r["best"])
+    model, _ = compact.fit_approval_model(h, max_depth=best)
+    model.save(new_work_dir(spark, f"tuned_approval_model-depth{best}"))
+    return spark.createDataFrame(found, "max_depth int, auc_pct double, nodes double, best boolean")
+
+
+def approval_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the approval forest's held-out quality rests on each of its seven inputs."""
+    model, h = _split_approval_model(spark, data_dir)
+    found = approval_review.input_importance(model, h.where(_on_side("test")))
+    return spark.createDataFrame(found, "input string, auc_pct double, shuffled_auc_pct double, auc_drop double, rank int")
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out past applications that each cut-off of the approval probability grants and refuses."""
+    model, h = _split_approval_model(spark, data_dir)
+    return approval_review.cutoff_outcomes(approval_review.judged_history(model, h.where(_on_side("test"))))
+
+
+def growing_history_fills(spark: SparkSession, files: list[tuple[int, DataFrame]]) -> DataFrame:
+    """The wide recipe's fill values after the arrival of each history file, with the values they rest on.
+
+    ``files`` are numbers and rows in the order of arrival; each file is read once.
+    """
+    out = new_work_dir(spark, "growing_history_fills")
+    for number, rows in files:
+        growing_fills.count_file(rows, number, f"{out}/counts")
+        growing_fills.current_fills(spark, f"{out}/counts").coalesce(1).write.parquet(f"{out}/fills/file={number}")
+    return spark.read.parquet(f"{out}/fills").select("file", "column", "present", "fill_value")
+
+
 # ---------------------------------------------------------------- applications
 
 
@@ -507,6 +553,14 @@ def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.read_decisions(spark, out)
 
 
+def file_daily_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions filed by day of submission; days with posts that came later were run again."""
+    model = compact.ApprovalModel.load(spark, _saved_approval_model(spark, data_dir))
+    table = new_work_dir(spark, "daily_decisions")
+    decisions.file_posts_by_day(model, _applications(spark, data_dir), table)
+    return spark.read.parquet(table).select("day", *decisions.DECISION_COLUMNS, "run")
+
+
 def decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per decision under the saved approval model."""
     return decisions.decision_counts(decide_applications(spark, data_dir))
@@ -541,3 +595,24 @@ def decide_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     q = streams.start_decision_stream(spark, model, _application_files(data_dir), f"{work}/decisions", f"{work}/checkpoint")
     q.awaitTermination()
     return decisions.read_decisions(spark, f"{work}/decisions")
+
+
+def decide_with_growing_history(
+    spark: SparkSession, data_dir: str, deliveries: list[tuple[datetime, DataFrame]]
+) -> DataFrame:
+    """Decide the applications as a stream, each with the newest model whose history had arrived before it.
+
+    ``deliveries`` are the arrival times and raw text rows of the history's parts.  After each, a
+    model is fitted on all rows so far and published under the next version.
+    """
+    work, parts = new_work_dir(spark, "growing_history"), []
+    for version, (arrived_at, rows) in enumerate(deliveries, 1):
+        text.write_parsed_history(rows, f"{work}/history/{version}")
+        parts.append(text.read_loaded_history(spark, f"{work}/history/{version}"))
+        model, _ = compact.fit_approval_model(reduce(DataFrame.unionByName, parts))
+        model_versions.publish(spark, model, f"{work}/models", version, arrived_at)
+    q = streams.start_versioned_decision_stream(
+        spark, f"{work}/models", _application_files(data_dir), f"{work}/decisions", f"{work}/checkpoint"
+    )
+    q.awaitTermination()
+    return streams.read_versioned_decisions(spark, f"{work}/decisions")

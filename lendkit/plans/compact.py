@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -190,12 +191,31 @@ def fit_approval_model(
     The bound keeps fully grown trees within the memory of the driver, which holds them all.
     Returns the model and its training examples.
     """
+    prep, training = _training_rows(history, sample_rows)
+    return _fit_forest(prep, training, seed, max_depth), training
+
+
+def fit_approval_models(
+    history: DataFrame, depths: list[int], seed: int = 42, sample_rows: int = 5_000_000
+) -> dict[int, ApprovalModel]:
+    """``fit_approval_model`` for several depths, with one preparation and one copy of the training rows."""
+    prep, training = _training_rows(history, sample_rows)
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {depth: _fit_forest(prep, training, seed, depth) for depth in depths}
+    finally:
+        training.unpersist()
+
+
+def _training_rows(history: DataFrame, sample_rows: int) -> tuple[CompactPreparation, DataFrame]:
     prep = fit_compact_preparation(history)
     coded = prep.prep_stage().transform(history).withColumn("label", F.col(f"{LABEL_COLUMN}_code"))
-    training = prep.assembler().transform(spread_for_training(coded, ["Loan_ID", *FEATURE_INPUTS, "label"], sample_rows))
+    return prep, prep.assembler().transform(spread_for_training(coded, ["Loan_ID", *FEATURE_INPUTS, "label"], sample_rows))
+
+
+def _fit_forest(prep: CompactPreparation, training: DataFrame, seed: int, max_depth: int) -> ApprovalModel:
     forest = approval_forest(seed=seed, max_depth=max_depth).fit(training)
-    model = ApprovalModel(PipelineModel([prep.prep_stage(), prep.assembler(), forest]), prep.label_labels())
-    return model, training
+    return ApprovalModel(PipelineModel([prep.prep_stage(), prep.assembler(), forest]), prep.label_labels())
 
 
 def approval_probability(model: ApprovalModel, scored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lendkit.functions.text import is_na_token, parse_decimal, strip
 from lendkit.schema import NA_TOKENS
+from lendkit.session import checkpoint_dir
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -18,12 +19,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV with every field as text, also those with quotes or line breaks inside.
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Headed CSV files with every field as text, also those with quotes or line breaks inside.
 
-    Columns go by the header.  All files under ``path`` must have theirs in one order.
+    Every file has ``columns``, in an order of its own that its header tells; a header that is
+    repeated inside a file is no row.  The files are parsed once and kept under the session's
+    checkpoint folder; one header for each file is then joined to its rows.
     """
-    return spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    checkpoint_dir(spark)
+    places = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(columns))])
+    parsed = spark.read.options(multiLine=True, escape='"').schema(places).csv(path)
+    fields = F.array(*places.names)
+    is_header = F.array_sort(fields) == F.lit(sorted(columns))
+    rows = parsed.select(F.col("_metadata.file_path").alias("file"), fields.alias("fields"), is_header.alias("is_header")).checkpoint()
+    headers = rows.where("is_header").groupBy("file").agg(F.first("fields").alias("header"))
+    found = rows.where("is_header is not true").join(headers, "file")
+    return found.select(*(F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in columns))
 
 
 def read_csv_na(spark: SparkSession, path: str, schema: T.StructType, na_values: list[str] | None = None) -> DataFrame:

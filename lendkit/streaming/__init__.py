@@ -2,8 +2,16 @@
 
 from lendkit.streaming.applications import (
     application_stream,
+    read_versioned_decisions,
     start_decision_stream,
     start_validation_stream,
+    start_versioned_decision_stream,
 )
 
-__all__ = ["application_stream", "start_decision_stream", "start_validation_stream"]
+__all__ = [
+    "application_stream",
+    "read_versioned_decisions",
+    "start_decision_stream",
+    "start_validation_stream",
+    "start_versioned_decision_stream",
+]
