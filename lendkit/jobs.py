@@ -12,6 +12,7 @@ import hashlib
 from datetime import datetime
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from lendkit.operators.encode import dictionary_labels, frequency_dictionary
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
-from lendkit.plans import approval_review, compact, comparison, decisions, growing_fills, model_versions, precedents, wide
+from lendkit.plans import approval_review, challenge, compact, comparison, decisions, growing_fills, model_versions, precedents, wide
 from lendkit.plans.merged import merge_histories
 from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, HISTORY_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
 from lendkit.session import checkpoint_dir, new_work_dir
@@ -286,12 +287,21 @@ def _clean_fills_only(spark: SparkSession, data_dir: str):
 
 
 def _comparison(spark: SparkSession, data_dir: str, names: list[str]):
-    work = new_work_dir(spark, "model_comparison")
-    split = comparison.prepare_split(spark, _history(spark, data_dir), f"{work}/examples")
-    fitted = comparison.fit_models(split, names)
-    for n in names:
+    """The named models, each fitted once per history and saved like the approval model."""
+    key = _input_fingerprint(spark, table_path(data_dir, "loan_history"))
+    work = f"{checkpoint_dir(spark).rstrip('/')}/lendkit/model_comparison-{key}-seed42"
+    if _exists(spark, f"{work}/preparation/_SUCCESS"):
+        split = comparison.load_split(spark, work)
+    else:
+        split = comparison.prepare_split(spark, _history(spark, data_dir), work)
+    missing = [n for n in names if not _exists(spark, f"{work}/models/{n}-complete/_SUCCESS")]
+    fitted = comparison.fit_models(split, missing) if missing else comparison.FittedComparison(split, {})
+    for n in missing:
         fitted.save(n, f"{work}/models/{n}")
-    return fitted
+        spark.range(1).write.mode("overwrite").parquet(f"{work}/models/{n}-complete")
+    saved = {n: PipelineModel.load(f"{work}/models/{n}").stages[-1] for n in names if n not in missing}
+    models = fitted.models | saved
+    return comparison.FittedComparison(split, {n: models[n] for n in names})
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +346,17 @@ def model_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.group_outcomes(_comparison(spark, data_dir, comparison.MODEL_NAMES))
 
 
+def challenge_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any compared model ranks held-out applications better than the approval forest does."""
+    fitted = _comparison(spark, data_dir, comparison.MODEL_NAMES)
+    history = _history(spark, data_dir).where(_on_side("train"))
+    forest, _ = compact.fit_approval_model(history)
+    scores = challenge.scores_beside_forest(fitted, forest, compact.fit_compact_preparation(history).labels)
+    scores = scores.checkpoint()
+    columns = "model string, auc_pct double, forest_auc_pct double, gain double, low double, high double, verdict string"
+    return spark.createDataFrame(challenge.compare_areas(scores, comparison.MODEL_NAMES, challenge.FOREST), columns)
+
+
 # ---------------------------------------------------------------- raw text history
 
 

@@ -10,7 +10,8 @@ fitted preparation can be saved as JVM pipeline stages in front of any classifie
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import is_missing
 from lendkit.operators.encode import code_expr, frequency_labels, one_hot_expr, one_hot_slot_sql
-from lendkit.operators.impute import FillPlan, fit_mean_and_mode_fills
+from lendkit.operators.impute import Fill, FillPlan, fit_mean_and_mode_fills
 from lendkit.operators.profile import missing_counts
 from lendkit.schema import (
     HISTORY_COLUMNS,
@@ -122,6 +123,21 @@ class WidePreparation:
         assembler = VectorAssembler(inputCols=WIDE_NUMERIC_FEATURES + slot_names(self.labels), outputCol="features")
         return [prep, assembler]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fill values and dictionaries as one row of text."""
+        fitted = {"fills": [asdict(f) for f in self.fills.fills], "labels": self.labels}
+        spark.createDataFrame([(json.dumps(fitted),)], "preparation string").coalesce(1).write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> WidePreparation:
+        fitted = json.loads(spark.read.parquet(path).first()["preparation"])
+        return WidePreparation(FillPlan([Fill(**f) for f in fitted["fills"]]), fitted["labels"])
+
+    def class_of(self, status: str) -> float:
+        """The label of a status; -1 if no training row had it."""
+        known = self.labels[WIDE_LABEL_COLUMN]
+        return float(known.index(status)) if status in known else -1.0
+
     def label(self) -> Column:
         return code_expr(WIDE_LABEL_COLUMN, self.labels[WIDE_LABEL_COLUMN])
 
