@@ -20,7 +20,7 @@ from lendkit.functions.derived import income_ratio, total_income
 from lendkit.functions.missing import missing_flags
 from lendkit.functions.split import key_bucket, split_side
 from lendkit.operators import profile
-from lendkit.operators.encode import dictionary_labels, frequency_dictionary
+from lendkit.operators.encode import dictionary_labels, frequency_dictionary, join_codes
 from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
@@ -230,6 +230,15 @@ def frequency_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS)
 
 
+def coded_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category codes by frequency of every cleaned past application, however many values a column has."""
+    _, clean = _clean_fills_only(spark, data_dir)
+    path = new_work_dir(spark, "frequency_dictionaries")
+    frequency_dictionary(clean, WIDE_CATEGORY_COLUMNS).write.parquet(path)
+    coded = join_codes(clean.select("Loan_ID", *WIDE_CATEGORY_COLUMNS), spark.read.parquet(path), WIDE_CATEGORY_COLUMNS)
+    return coded.select("Loan_ID", *(f"{c}_code" for c in WIDE_CATEGORY_COLUMNS))
+
+
 def one_hot_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot arrays of the seven coded categories for every cleaned row."""
     prep, clean = _clean(spark, data_dir)

@@ -4,7 +4,7 @@ A dictionary is a table ``(column, value, code, rows)``: one grouped count, then
 numbered over sorted ranges, so a column may have any number of values.  A fitted
 preparation holds the labels themselves, one for each category like the feature vector
 that they describe, and encodes rows with literal expressions that can be saved in a
-``SQLTransformer``.
+``SQLTransformer``.  ``join_codes`` codes columns with too many values for that.
 """
 
 from __future__ import annotations
@@ -33,6 +33,29 @@ def sorted_dictionary(df: DataFrame, cols: list[str]) -> DataFrame:
     return _numbered(df, cols, [F.asc("value")])
 
 
+def join_codes(df: DataFrame, dictionary: DataFrame, cols: list[str], frequent: int = 1_000) -> DataFrame:
+    """``df`` with the column ``<c>_code`` for each of ``cols``, by dictionaries of any size.
+
+    The ``frequent`` most frequent values of a column are sent to all tasks.  If it has more, the
+    rows with other values are joined to the rest; no value that holds a large share of the rows is
+    left by then, and rows that have their code are spread over all tasks.  NULL and unknown
+    values get NULL.  ``dictionary`` is read twice for each column and should be stored.
+    """
+    for c in cols:
+        own = dictionary.where(F.col("column") == c)
+        first = own.orderBy(F.desc("rows"), "value").limit(frequent).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        df = df.join(F.broadcast(first), F.col(c) == F.col("_value"), "left").drop("_value")
+        if own.count() > frequent:
+            coded = F.col("_code").isNotNull() | F.col(c).isNull()
+            apart = F.when(coded, F.monotonically_increasing_id() % 4_096 + 1).otherwise(0)
+            rest = own.select(F.col("value").alias("_value"), F.col("code").alias("_other"), F.lit(0).cast("long").alias("_zero"))
+            keyed = df.withColumn("_apart", apart).withColumn("_key", F.when(~coded, F.col(c)).otherwise(""))
+            joined = keyed.join(rest, (F.col("_key") == F.col("_value")) & (F.col("_apart") == F.col("_zero")), "left")
+            df = joined.withColumn("_code", F.coalesce("_code", "_other")).drop("_apart", "_key", "_value", "_other", "_zero")
+        df = df.withColumnRenamed("_code", f"{c}_code")
+    return df
+
+
 def dictionary_labels(dictionary: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Each column's values in the order of their codes, from a dictionary table."""
     found: dict[str, list[str]] = {c: [] for c in cols}
