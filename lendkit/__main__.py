@@ -16,10 +16,11 @@ from lendkit.session import build_session
 
 
 def available_jobs() -> list[str]:
+    """Jobs that need no more than a session and a folder."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and len(inspect.signature(fn).parameters) == 2
     )
 
 
