@@ -20,7 +20,7 @@ def available_jobs() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_") and len(inspect.signature(fn).parameters) == 2
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[1:] in (["data_dir"], ["csv_path"])
     )
 
 
