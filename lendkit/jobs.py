@@ -25,6 +25,8 @@ from lendkit.operators.evaluate import roc_auc, roc_auc_binned
 from lendkit.operators.impute import constant_fill, fit_mean_fill, fit_mode_fill
 from lendkit.operators.relational import drop_incomplete, filter_equals, preview
 from lendkit.plans import approval_review, challenge, compact, comparison, decisions, growing_fills, model_versions, precedents, wide
+from lendkit.plans.counter_offers import counter_offers as offers_to_rejected
+from lendkit.plans.matched import matched_outcomes
 from lendkit.plans.merged import merge_histories
 from lendkit.schema import COMPACT_CONSTANT_FILLS, COMPACT_MEAN_COLUMNS, HISTORY_COLUMNS, MODE_COLUMNS, WIDE_CATEGORY_COLUMNS
 from lendkit.session import checkpoint_dir, new_work_dir
@@ -406,6 +408,11 @@ def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def matched_gender_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past approvals of women beside those of the men most like them, by position."""
+    return matched_outcomes(merged_history(spark, data_dir))
+
+
 # ---------------------------------------------------------------- compact recipe
 
 
@@ -583,6 +590,12 @@ def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return decisions.read_decisions(spark, out)
 
 
+def counter_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest smaller loan that the saved approval model grants to each rejected application."""
+    model = compact.ApprovalModel.load(spark, _saved_approval_model(spark, data_dir))
+    return offers_to_rejected(model, _applications(spark, data_dir))
+
+
 def file_daily_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions filed by day of submission; days with posts that came later were run again."""
     model = compact.ApprovalModel.load(spark, _saved_approval_model(spark, data_dir))
