@@ -86,7 +86,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "archives")
     pages = _table(spark, data_dir, "pages")
     write_archives(pages, folder)
-    page_id = lambda urn: F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+    page_id = lambda urn: F.nullif(F.regexp_extract(urn, "^<urn:page:(.*)>$", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
     return read_archives(spark, folder).select(
         page_id("record_id").alias("page_id"),
         "payload_bytes",

@@ -2,8 +2,8 @@
 
 An archive is a sequence of Zstandard frames, one for each record.  A leading skippable
 frame holds the dictionary that the records are compressed with.  Spark's text writer
-commits the files, so a lost task leaves no half archive; the separator that it puts after
-each frame is itself an empty skippable frame, which every reader passes over.
+commits the files, so a lost task leaves no half archive; the separator that it puts at
+their end is itself an empty skippable frame, which every reader passes over.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Compressed bytes handed to the decompressor at once.
 STEP = 1 << 14
 BATCH_BYTES = 1 << 24
+#: Characters of a page that the dictionary is learned from.  It only helps a record's first bytes.
+SAMPLE_CHARS = 1 << 15
 RECORDS = (
     "archive string, record_id string, record_type string, target_uri string, refers_to string,"
     " payload_bytes long, payload_digest string, payload binary, problem string"
@@ -34,8 +36,9 @@ RECORDS = (
 
 
 def _dictionary(pages: DataFrame, html_col: str, sample_pages: int) -> bytes:
-    """A compression dictionary learned from at most ``sample_pages`` pages; empty if they are too few."""
-    sample = [r[0].encode() for r in pages.select(html_col).dropna().limit(sample_pages).collect()]
+    """A compression dictionary learned from the beginnings of at most ``sample_pages`` pages; empty if they are too few."""
+    beginning = F.substring(html_col, 1, SAMPLE_CHARS).alias("html")
+    sample = [r["html"].encode() for r in pages.select(beginning).dropna().limit(sample_pages).collect()]
     try:
         return zstandard.train_dictionary(1 << 15, sample).as_bytes()
     except zstandard.ZstdError:
@@ -49,7 +52,7 @@ def _record(page: dict, date: str) -> bytes:
     block = http.encode() + (b"" if page["refers_to"] else payload)
     headers = {
         "WARC-Type": "revisit" if page["refers_to"] else "response",
-        "WARC-Record-ID": f"<urn:page:{page['id']}>",
+        "WARC-Record-ID": f"<urn:page:{page['id'] or ''}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", page["url"] or ""),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
@@ -67,28 +70,36 @@ def write_archives(
     folder: str,
     least_revisit_bytes: int = 100,
     sample_pages: int = 400,
+    archive_bytes: int = 1 << 25,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
 ) -> None:
-    """Write a record per row of ``pages`` to archives in the new ``folder``, one for each partition.
+    """Write a record per row of ``pages`` to archives in the new ``folder``.
+
+    An archive is closed once it has ``archive_bytes`` bytes, so that a task can hold it whole.
 
     Of equal payloads of at least ``least_revisit_bytes`` bytes, the one with the smallest id
     is stored; the others refer to it.  A NULL page is an empty payload.  Rows that repeat an
-    id are records of their own.  Other columns are left out; an empty table writes no archive.
+    id are records of their own, and a row without an id has an empty one and is stored.  Other
+    columns are left out; an empty table writes no archive.
     """
     dictionary = _dictionary(pages, html_col, sample_pages)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True).compress
-        first = [DICTIONARY + struct.pack("<I", len(dictionary)) + dictionary] if dictionary else []
+        first = DICTIONARY + struct.pack("<I", len(dictionary)) + dictionary if dictionary else b""
+        archive = bytearray()
         for batch in batches:
-            made = [compress(_record(page, date)) for page in batch.to_pylist()]
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array(first + made, pa.binary())], ["frame"])
-                first = []
+            for page in batch.to_pylist():
+                archive += (b"" if archive else first) + compress(_record(page, date))
+                if len(archive) >= archive_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["archive"])
+                    archive = bytearray()
+        if archive:
+            yield pa.RecordBatch.from_arrays([pa.array([archive], pa.binary())], ["archive"])
 
     page = pages.select(
         F.col(id_col).cast("string").alias("id"),
@@ -104,8 +115,8 @@ def write_archives(
     )
     refers = F.when(F.col("stored") != F.col("order"), F.col("stored").cast("string")).alias("refers_to")
     marked = page.join(stored, "digest", "left").select("id", "url", "html", "digest", refers)
-    binary = marked.mapInArrow(frames, "frame binary")
-    binary.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(folder)
+    written = marked.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+    written.write.options(lineSep=SEPARATOR, maxRecordsPerFile=1).text(folder)
 
 
 def _frames(archive: bytes) -> Iterator[bytes]:
