@@ -10,7 +10,8 @@ group of compared vectors returns a row per vector, not per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,33 +22,39 @@ from lendkit.llm.components import connected_components
 from lendkit.llm.storage import checkpointed
 
 BLOCKS = 2
-WORDS = 128
+#: Directions of a code for each vector of the largest group, so that a cap holds about as many
+#: vectors in a table of any size; and the fewest words of a block.
+DIRECTIONS_PER_VECTOR = 16
+LEAST_WORDS = 128
 #: Independent codes, and the directions of each that a vector exceeds on average.  More find
 #: more pairs and compare more; these find over 99 of 100 pairs at a cosine of 0.93.
 CODES = 8
 CAPS_PER_VECTOR = 5
 #: Vectors compared at once; those of a fuller cap are dealt into parts, compared pair by pair.
 PART_ROWS = 512
+#: Scores held at once for each block.
+HELD_SCORES = 1 << 22
 
 
 class ProductCode:
     """The ``number``-th set of directions for vectors of one dimension; the same on every executor."""
 
-    def __init__(self, dimension: int, number: int):
-        self.first = number * WORDS**BLOCKS
+    def __init__(self, dimension: int, number: int, size: int):
+        self.size, self.first = size, number * size**BLOCKS
         draw = np.random.default_rng([dimension, number])
         self.rotation = np.linalg.qr(draw.standard_normal((dimension, dimension)))[0]
         self.blocks = [b for b in np.array_split(np.arange(dimension), BLOCKS) if len(b)]
-        words = [draw.standard_normal((WORDS, len(b))) for b in self.blocks]
+        words = [draw.standard_normal((size, len(b))) for b in self.blocks]
         share = [np.sqrt(len(b) / dimension) for b in self.blocks]
         self.words = [w / np.linalg.norm(w, axis=1, keepdims=True) * s for w, s in zip(words, share, strict=True)]
-        # The threshold is what a random vector exceeds with CAPS_PER_VECTOR directions on average.
+        # The threshold is what random vectors exceed with CAPS_PER_VECTOR directions on average.
+        # The best sums are made of each block's best words.
         random = draw.standard_normal((64, dimension))
-        scores = self.scores(random / np.linalg.norm(random, axis=1, keepdims=True))
-        total = scores[0]
-        for s in scores[1:]:
-            total = (total[:, :, None] + s[:, None, :]).reshape(len(total), -1)
-        self.least = np.quantile(total, max(0.0, 1 - CAPS_PER_VECTOR / total.shape[1]))
+        most = CAPS_PER_VECTOR * len(random)
+        total = np.zeros((len(random), 1))
+        for score in self.scores(random / np.linalg.norm(random, axis=1, keepdims=True)):
+            total = (total[:, :, None] + np.sort(score)[:, None, -most:]).reshape(len(random), -1)
+        self.least = np.partition(total.ravel(), -most)[-most]
 
     def scores(self, unit: np.ndarray) -> list[np.ndarray]:
         turned = unit @ self.rotation
@@ -56,24 +63,30 @@ class ProductCode:
     def decode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and directions of all scores above the threshold, extended block by block.
 
-        A beginning is given up as soon as the best remaining words can't reach the threshold.
+        A word or a beginning is given up if it can't reach the threshold with the best other words.
         """
         scores = self.scores(unit)
+        best = np.array([s.max(1) for s in scores])
         row, code, total = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
         for i, score in enumerate(scores):
-            best_rest = sum((s.max(1) for s in scores[i + 1 :]), np.zeros(len(unit)))
-            extended = total[:, None] + score[row]
-            at, word = np.nonzero(extended >= (self.least - best_rest)[row][:, None])
-            row, code, total = row[at], code[at] * WORDS + word, extended[at, word]
+            most = max(1, (score >= (self.least - best.sum(0) + best[i])[:, None]).sum(1).max())
+            words = np.argpartition(score, -most)[:, -most:]
+            extended = total[:, None] + np.take_along_axis(score, words, 1)[row]
+            at, place = np.nonzero(extended >= (self.least - best[i + 1 :].sum(0))[row][:, None])
+            row, code, total = row[at], code[at] * self.size + words[row[at], place], extended[at, place]
         return row, code + self.first
 
 
 _code = lru_cache(maxsize=64)(ProductCode)
 
 
-def all_caps(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def all_caps(unit: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and the directions of all codes that they exceed, both ascending."""
-    found = [_code(unit.shape[1], number).decode(unit) for number in range(CODES)]
+    found, step = [], max(1, HELD_SCORES // size)
+    for start in range(0, len(unit), step):
+        for number in range(CODES):
+            row, code = _code(unit.shape[1], number, size).decode(unit[start : start + step])
+            found.append((row + start, code))
     row, code = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((code, row))
     return row[order], code[order]
@@ -85,13 +98,13 @@ def _unit(vectors: list) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _capped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _capped(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each vector and cap that holds it, with all the vector's caps."""
     for batch in batches:
         lengths = batch.column("dimension").to_numpy()
         for dimension in np.unique(lengths):
             rows = batch.filter(pa.array(lengths == dimension))
-            row, code = all_caps(_unit(rows.column("embedding").to_pylist()))
+            row, code = all_caps(_unit(rows.column("embedding").to_pylist()), size)
             starts = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
             caps = pa.ListArray.from_arrays(pa.array(starts), pa.array(code))
             out = rows.append_column("caps", caps).take(pa.array(row)).append_column("cap", pa.array(code))
@@ -150,7 +163,9 @@ def link_near_duplicates(
     )
     known = distinct.withColumn("dimension", F.size("embedding"))
     schema = known.drop("caps").schema.simpleString()[len("struct<") : -1]
-    capped = checkpointed(known.mapInArrow(_capped, f"{schema},caps:array<bigint>,cap:bigint"))
+    largest = known.groupBy("group", "dimension").count().agg(F.max("count")).first()[0] or 0
+    size = max(LEAST_WORDS, ceil((DIRECTIONS_PER_VECTOR * largest) ** (1 / BLOCKS)))
+    capped = checkpointed(known.mapInArrow(partial(_capped, size), f"{schema},caps:array<bigint>,cap:bigint"))
     compared = _dealt_into_parts(capped, F.hash("node"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
