@@ -92,8 +92,9 @@ def all_caps(unit: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return row[order], code[order]
 
 
-def _unit(vectors: list) -> np.ndarray:
-    found = np.array(vectors, np.float64)
+def _unit(vectors: pa.Array) -> np.ndarray:
+    """The vectors, all of one length, as rows of length 1."""
+    found = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     found /= np.abs(found).max(1, keepdims=True)  # so that the squares neither vanish nor overflow
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
@@ -104,7 +105,7 @@ def _capped(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         lengths = batch.column("dimension").to_numpy()
         for dimension in np.unique(lengths):
             rows = batch.filter(pa.array(lengths == dimension))
-            row, code = all_caps(_unit(rows.column("embedding").to_pylist()), size)
+            row, code = all_caps(_unit(rows.column("embedding")), size)
             starts = np.searchsorted(row, np.arange(rows.num_rows + 1)).astype(np.int32)
             caps = pa.ListArray.from_arrays(pa.array(starts), pa.array(code))
             out = rows.append_column("caps", caps).take(pa.array(row)).append_column("cap", pa.array(code))
@@ -112,22 +113,41 @@ def _capped(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield out.slice(start, 10_000)
 
 
-def _linked(rows: list[dict], least_cosine: float) -> Iterator[tuple]:
+def _groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
+    """The runs of two or more rows with equal ``key`` columns."""
+    rows = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([rows, batch]).combine_chunks().to_batches()[0] if rows else batch
+        changed = np.zeros(len(rows) - 1, bool)
+        for column in (rows.column(name).to_numpy(zero_copy_only=False) for name in key):
+            changed |= column[1:] != column[:-1]
+        starts = np.concatenate([[0], np.nonzero(changed)[0] + 1])
+        sizes = np.diff(starts)
+        for i in np.nonzero(sizes > 1)[0]:
+            yield rows.slice(starts[i], sizes[i])
+        rows = rows.slice(starts[-1])
+    if rows and len(rows) > 1:
+        yield rows
+
+
+def _linked(rows: pa.RecordBatch, least_cosine: float) -> Iterator[tuple]:
     """Node, links and smallest connected node of each linked vector among those of one cap."""
-    unit, part = _unit([r["embedding"] for r in rows]), np.array([r["part"] for r in rows])
+    of = lambda name: rows.column(name).to_numpy()
+    unit, part = _unit(rows.column("embedding")), of("part")
     link = unit @ unit.T >= least_cosine
     np.fill_diagonal(link, False)
-    if rows[0]["low"] != rows[0]["high"]:
+    if of("low")[0] != of("high")[0]:
         link &= part[:, None] != part
     if not link.any():
         return
-    earlier = [[c for c in r["caps"] if c < r["cap"]] for r in rows]
-    caps, place, count = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
+    code, row = rows.column("caps").flatten().to_numpy(), np.repeat(np.arange(len(rows)), rows.column("caps").value_lengths())
+    earlier = code < of("cap")[0]
+    caps, place, count = np.unique(code[earlier], return_inverse=True, return_counts=True)
     shared = np.zeros((len(rows), len(caps)), np.float32)
-    shared[np.repeat(np.arange(len(rows)), list(map(len, earlier))), place] = 1
+    shared[row[earlier], place] = 1
     shared = shared[:, count > 1]
     link &= shared @ shared.T == 0
-    copies, node = np.array([r["copies"] for r in rows]), np.array([r["node"] for r in rows])
+    copies, node = of("copies"), of("node")
     least, before = node, None
     while before is None or (least != before).any():
         before = least
@@ -169,27 +189,10 @@ def link_near_duplicates(
     compared = _dealt_into_parts(capped, F.hash("node"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, group, key = ["node", "links", "least"], [], None
-        out: list[tuple] = []
-
-        def made() -> pa.RecordBatch:
-            columns = zip(*out, strict=True) if out else [[]] * len(names)
-            batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-            out.clear()
-            return batch
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                now = row["group"], row["dimension"], row["cap"], row["low"], row["high"]
-                if now != key:
-                    if len(group) > 1:
-                        out.extend(_linked(group, least_cosine))
-                    group, key = [], now
-                group.append(row)
-            yield made()
-        if len(group) > 1:
-            out.extend(_linked(group, least_cosine))
-        yield made()
+        for group in _groups(batches, ["group", "dimension", "cap", "low", "high"]):
+            if found := list(_linked(group, least_cosine)):
+                columns = [pa.array(c, pa.int64()) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "links", "least"])
 
     found = checkpointed(compared.mapInArrow(links, "node long, links long, least long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
