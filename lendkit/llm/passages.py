@@ -3,6 +3,9 @@
 Every run of ``window`` words is looked up in full-text indexes of all documents' words.
 An index covers one shard.  The rarest-looking group of three words in a window, its anchor,
 decides the shard, so equal windows always meet and no document is held against all shards.
+Groups that many documents have make no anchors, as a passage in a third of all documents would
+then fill one shard.  Windows of nothing but such groups are dealt by a digest of all their words;
+each batch of documents sends such a window once.
 Backward search tells how far each window matches elsewhere; windows that match whole in a
 document with a smaller id are reported as intervals of that document.
 """
@@ -27,6 +30,15 @@ ANCHOR_WORDS = 3
 WORD_BITS, WORD_BYTES = 40, 5
 #: Bytes of text for each shard; an index holds about three times its words.
 SHARD_BYTES = 4_000_000
+#: Documents, or their share if that is more, in which frequent groups of words are looked for.
+#: The sample decides only which shard a window goes to, never what is found.
+SAMPLED_DOCUMENTS, SAMPLED_SHARE = 4_000, 1 / 1_000
+#: Sampled documents that have a frequent group, and the number of the most frequent ones set apart.
+FREQUENT_FROM, FREQUENT_GROUPS = 20, 100_000
+#: Bits of a group's digest by which it is told to be frequent.
+MARK_BITS = 22
+#: Set in the rank of frequent groups, which puts them behind all others.
+LAST = np.uint64(1 << 63)
 #: An odd multiplier and its inverse modulo 2**64, for digests of runs of words.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -54,7 +66,7 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def _anchor_digests(symbols: np.ndarray) -> np.ndarray:
+def _group_digests(symbols: np.ndarray) -> np.ndarray:
     """A digest of the ``ANCHOR_WORDS`` words that start at each position."""
     mixed = np.zeros(max(0, len(symbols) - ANCHOR_WORDS + 1), np.uint64)
     for i in range(ANCHOR_WORDS):
@@ -63,6 +75,20 @@ def _anchor_digests(symbols: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def _marked(digests: list[int]) -> np.ndarray:
+    """A table that tells by the first bits of a group's digest whether it is frequent."""
+    marks = np.zeros(1 << MARK_BITS, bool)
+    marks[np.array(digests, np.int64).view(np.uint64) >> np.uint64(64 - MARK_BITS)] = True
+    return marks
+
+
+def _lowest_ranks(symbols: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
+    """The rank of the anchor of the window that starts at each position."""
+    digests = _group_digests(symbols)
+    ranks = digests >> np.uint64(1) | frequent[digests >> np.uint64(64 - MARK_BITS)] * LAST
+    return np.lib.stride_tricks.sliding_window_view(ranks, window - ANCHOR_WORDS + 1).min(1)
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     return zstandard.compress(numbers.tobytes(), 1)
 
@@ -87,15 +113,19 @@ def _unpacked_ascending(packed: bytes) -> np.ndarray:
 class Runs:
     """Runs of windows with one anchor, cut from the documents of a batch in the order of their ids."""
 
-    def __init__(self, ids: np.ndarray, texts: list, window: int):
+    def __init__(self, ids: np.ndarray, texts: list, window: int, frequent: np.ndarray):
         words = [_symbols(t) for t in texts]
         sizes = np.array(list(map(len, words)), np.int64)
         self.symbols = np.concatenate([*words, np.zeros(window, np.uint64)])
         ends = np.cumsum(sizes)
         at = _spread(ends - sizes, np.maximum(sizes - window + 1, 0))  # where a window starts
         doc = np.repeat(np.arange(len(ids)), np.maximum(sizes - window + 1, 0))
-        mixed = _anchor_digests(self.symbols)
-        anchors = np.lib.stride_tricks.sliding_window_view(mixed, window - ANCHOR_WORDS + 1).min(1)[at]
+        self.total = np.zeros(len(self.symbols) + 1, np.uint64)
+        np.cumsum(self.symbols * _powers(FACTOR, len(self.symbols)), out=self.total[1:])
+        self.inverse = _powers(INVERSE, len(self.symbols))
+        anchors = _lowest_ranks(self.symbols, window, frequent)[at]
+        shared = np.flatnonzero(anchors >= LAST)
+        anchors[shared] = self._digests(at[shared], window) | LAST
         new = np.ones(len(at), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
@@ -103,28 +133,34 @@ class Runs:
         self.lengths = np.diff(np.append(first, len(at))) + window - 1
         self.starts = self.at - (ends - sizes)[doc[first]]
 
+    def _digests(self, at: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Digests of the words in the given stretches."""
+        return (self.total[at + lengths] - self.total[at]) * self.inverse[at]
+
     def known_before(self) -> np.ndarray:
         """True for runs that a smaller document of the batch has word for word."""
-        total = np.concatenate([[0], np.cumsum(self.symbols * _powers(FACTOR, len(self.symbols)), dtype=np.uint64)])
-        digest = (total.astype(np.uint64)[self.at + self.lengths] - total.astype(np.uint64)[self.at]) * _powers(
-            INVERSE, len(self.symbols)
-        )[self.at]
-        _, first, same = np.unique(digest ^ self.lengths.astype(np.uint64), return_index=True, return_inverse=True)
+        digest = self._digests(self.at, self.lengths) ^ self.lengths.astype(np.uint64)
+        _, first, same = np.unique(digest, return_index=True, return_inverse=True)
         return self.doc[first][same] < self.doc
 
 
+def _merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Intervals in the order of their documents and starts, with those that overlap or touch made one."""
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1]) | (start[1:] < start[:-1])
+    return doc[new], start[new], end[np.append(new[1:], True)[: len(doc)]]
+
+
 def _interval_batch(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     arrays = [pa.array(x.astype(np.int64)) for x in (doc, start, end)]
     return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "end"])
 
 
 def _in_several_documents(
-    docs: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int
+    docs: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int, frequent: np.ndarray
 ) -> np.ndarray:
     """True for runs whose anchor another document has too; no other run can repeat."""
-    at = np.cumsum(lengths) - lengths
-    inside = at[:, None] + np.arange(window - ANCHOR_WORDS + 1)
-    anchors = _anchor_digests(symbols)[inside].min(1)
+    anchors = _lowest_ranks(symbols, window, frequent)[np.cumsum(lengths) - lengths]
     order = np.lexsort((docs, anchors))
     first = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0))
     last = np.append(first[1:], len(order)) - 1
@@ -135,10 +171,10 @@ def _in_several_documents(
 
 
 def repeated_in_shard(
-    docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int
+    docs: np.ndarray, starts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, window: int, frequent: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and end of all stretches whose windows also start in a smaller document."""
-    common = _in_several_documents(docs, lengths, symbols, window)
+    common = _in_several_documents(docs, lengths, symbols, window, frequent)
     symbols = symbols[np.repeat(common, lengths)]
     docs, starts, lengths = docs[common], starts[common], lengths[common]
     if not len(docs):
@@ -174,21 +210,35 @@ def repeated_in_shard(
     return docs[run[first]], begin, begin + np.diff(np.append(first, len(query))) + window - 1
 
 
-def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """Intervals of words, ``doc_id``, ``start`` and ``end``, that documents with smaller ids have too.
+def frequent_groups(texts: DataFrame, documents: int) -> list[int]:
+    """Digests of the most frequent groups of ``ANCHOR_WORDS`` words in a sample of the texts."""
 
-    Intervals of one document may touch or overlap.
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(_group_digests(_symbols(text))) for text in batch.column(0).to_pylist()]
+            digests, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(digests.view(np.int64)), pa.array(counts)], ["digest", "n"])
+
+    share = min(1.0, max(SAMPLED_DOCUMENTS / max(1, documents), SAMPLED_SHARE))
+    counted = texts.sample(share, seed=1).mapInArrow(groups, "digest long, n long").groupBy("digest").agg(F.sum("n").alias("n"))
+    most = counted.where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "digest").limit(FREQUENT_GROUPS)
+    return [r["digest"] for r in most.collect()]
+
+
+def runs_by_shard(rows: DataFrame, window: int, shards: int, frequent: list[int]) -> DataFrame:
+    """The runs of windows that each shard gets from each batch of ``rows``, an id and a text.
+
+    Rows with a negative shard hold intervals that are repeated within their batch.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
-    shards = max(64, (rows.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // SHARD_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _marked(frequent)
         for batch in batches:
             ids = batch.column(0).to_numpy()
             order = np.argsort(ids, kind="stable")
-            runs = Runs(ids[order], batch.column(1).take(pa.array(order)).to_pylist(), window)
+            runs = Runs(ids[order], batch.column(1).take(pa.array(order)).to_pylist(), window, marks)
             known = runs.known_before()
-            whole = (runs.doc[known], runs.starts[known], (runs.starts + runs.lengths)[known])
+            whole = _merged(runs.doc[known], runs.starts[known], (runs.starts + runs.lengths)[known])
             shard = (runs.anchors % np.uint64(shards)).astype(np.int32)
             sent = np.flatnonzero(~known)
             sent = sent[np.argsort(shard[sent], kind="stable")]
@@ -206,14 +256,28 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
             made = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "kinds", "symbols"])
 
+    return rows.mapInArrow(cut, RUNS)
+
+
+def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
+    """Intervals of words, ``doc_id``, ``start`` and ``end``, that documents with smaller ids have too.
+
+    Intervals of one document may touch or overlap.
+    """
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col)
+    documents, size = rows.agg(F.count("*"), F.sum(F.octet_length(text_col))).first()
+    shards = max(64, (size or 0) // SHARD_BYTES)
+    frequent = frequent_groups(rows.select(text_col), documents)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
+        marks = _marked(frequent)
 
         def found() -> pa.RecordBatch:
             columns = [np.concatenate([_unpacked(r[name], np.int64) for r in held]) for name in COLUMNS]
             kinds = [_unpacked_ascending(r["kinds"]) for r in held]
             words = [k[_unpacked(r["symbols"], np.min_scalar_type(len(k)))] for k, r in zip(kinds, held, strict=True)]
-            return _interval_batch(*repeated_in_shard(*columns, np.concatenate(words), window))
+            return _interval_batch(*repeated_in_shard(*columns, np.concatenate(words), window, marks))
 
         for row in (r for batch in batches for r in batch.to_pylist()):
             if row["shard"] < 0:
@@ -226,7 +290,7 @@ def repeated_passages(docs: DataFrame, window: int, id_col: str, text_col: str)
         if held:
             yield found()
 
-    cut_up = rows.mapInArrow(cut, RUNS)
+    cut_up = runs_by_shard(rows, window, shards, frequent)
     return cut_up.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(search, INTERVALS)
 
 
