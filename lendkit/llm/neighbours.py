@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 LEAST_RANGES = 1024
 RANGE_ROWS = 20_000
+#: Ranges up to which their bounds, a few bytes each, are sent to all tasks; more are joined.
+SENT_RANGES = 100_000
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -29,7 +31,8 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     down = Window.orderBy(F.desc("range"))
     first = F.first("top").over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     below = largest.select(F.col("range").alias("above"), F.coalesce(F.lead("top").over(down), first).alias("top"))
-    heads = rows.join(F.broadcast(below), F.col("doc_id").eqNullSafe(F.col("top")))
+    below = F.broadcast(below) if ranges <= SENT_RANGES else below
+    heads = rows.join(below, F.col("doc_id").eqNullSafe(F.col("top")))
     heads = heads.groupBy("above").agg(F.max("text").alias("head"))
     inside = Window.partitionBy("range").orderBy(F.desc_nulls_first("doc_id"), "text")
     joined = ranged.join(heads, F.col("range") == F.col("above"), "left")
