@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Stars are contracted in turn around a node's larger and its smaller neighbours until
     nothing changes, which takes a number of steps that grows with the logarithm of the
     graph.  Minima are combined before each shuffle, and adaptive execution splits the rows
-    of a node with very many links.
+    of a node with very many links.  No step broadcasts links, which would all pass through
+    the driver.
     """
     larger, smaller = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")
     stars = checkpointed(links.where("a <> b").select(larger, smaller).distinct())
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _with_least(links: DataFrame) -> DataFrame:
     """Each link with the smallest node among ``node`` and all that it links to."""
     least = links.groupBy("node").agg(F.min("to").alias("least"))
-    return links.join(least, "node").withColumn("least", F.least("node", "least"))
+    return links.join(least.hint("merge"), "node").withColumn("least", F.least("node", "least"))
 
 
 def _digest(stars: DataFrame) -> tuple:

@@ -88,7 +88,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     differing = F.col("a").bitwiseXOR(F.col("b"))
     here = differing.bitwiseAND(F.col("segment"))
     return (
-        left.join(right, ["left_out", "rest"])
+        left.join(right.hint("merge"), ["left_out", "rest"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_bits))
         .where((here == F.col("bit")) | (F.col("first") & (here == 0)))
         .select("a", "b")
@@ -109,11 +109,12 @@ def group_near_duplicates(
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     pairs = checkpointed(close_pairs(nodes, max_bits))
     linked = connected_components(pairs)
+    # These tables grow with the documents, so none is broadcast through the driver.
     # The component's smallest document may have any of its fingerprints.
     group = F.coalesce("component", "fingerprint")
-    of_print = nodes.join(linked, nodes.fingerprint == linked.node, "left").select("fingerprint", "first_id", group.alias("group"))
+    of_print = nodes.join(linked.hint("merge"), nodes.fingerprint == linked.node, "left").select("fingerprint", "first_id", group.alias("group"))
     smallest = of_print.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    components = of_print.join(smallest, "group").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select(
+    components = of_print.join(smallest.hint("merge"), "group").select("fingerprint", "component_id")
+    return prints.join(components.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
