@@ -38,11 +38,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.isEmpty():
-        smallest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-        docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(smallest.select("row.*"))
+        smallest = docs.join(repeated.hint("merge"), "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+        docs = docs.join(repeated.hint("merge"), "doc_id", "left_anti").select(docs.columns).unionByName(smallest.select("row.*"))
     groups = group_near_duplicates(docs, shingle_words=3, max_bits=3)
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
