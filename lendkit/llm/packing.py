@@ -23,6 +23,8 @@ from lendkit.llm.storage import checkpointed
 ID_BYTES = 4
 #: Partitions' leftovers (less than one window each) that one task of the final merge reads.
 MERGED_WINDOWS = 256
+#: Pieces that a task holds before it hands them on; each may have 4 KB of ids, and Arrow copies them.
+BATCH_PIECES = 500
 
 
 @dataclass
@@ -153,7 +155,7 @@ def pack_documents(
         for piece in pieces:
             for sequence in packer.place(piece):
                 add(sequence)
-            if len(rows) >= 5_000:
+            if len(rows) >= BATCH_PIECES:
                 yield batch()
         for sequence in packer.merge():
             add(sequence)
