@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ ANCHOR_WORDS = 3
 WORD_BITS, WORD_BYTES = 40, 5
 #: Bytes of text for each shard; an index holds about three times its words.
 SHARD_BYTES = 4_000_000
+#: Bytes of text that are cut into runs at a time, and of runs that are handed on at a time.  Both
+#: bound a worker's memory only; a longer document is cut whole.
+CUT_BYTES, SENT_BYTES = 2_000_000, 8_000_000
 #: Documents, or their share if that is more, in which frequent groups of words are looked for.
 #: The sample decides only which shard a window goes to, never what is found.
 SAMPLED_DOCUMENTS, SAMPLED_SHARE = 4_000, 1 / 1_000
@@ -111,7 +115,7 @@ def _unpacked_ascending(packed: bytes) -> np.ndarray:
 
 
 class Runs:
-    """Runs of windows with one anchor, cut from the documents of a batch in the order of their ids."""
+    """Runs of windows with one anchor, cut from documents in the order of their ids."""
 
     def __init__(self, ids: np.ndarray, texts: list, window: int, frequent: np.ndarray):
         words = [_symbols(t) for t in texts]
@@ -120,27 +124,42 @@ class Runs:
         ends = np.cumsum(sizes)
         at = _spread(ends - sizes, np.maximum(sizes - window + 1, 0))  # where a window starts
         doc = np.repeat(np.arange(len(ids)), np.maximum(sizes - window + 1, 0))
-        self.total = np.zeros(len(self.symbols) + 1, np.uint64)
-        np.cumsum(self.symbols * _powers(FACTOR, len(self.symbols)), out=self.total[1:])
-        self.inverse = _powers(INVERSE, len(self.symbols))
+        total = np.zeros(len(self.symbols) + 1, np.uint64)
+        np.cumsum(self.symbols * _powers(FACTOR, len(self.symbols)), out=total[1:])
+        inverse = _powers(INVERSE, len(self.symbols))
+        digests = lambda at, lengths: (total[at + lengths] - total[at]) * inverse[at]
         anchors = _lowest_ranks(self.symbols, window, frequent)[at]
         shared = np.flatnonzero(anchors >= LAST)
-        anchors[shared] = self._digests(at[shared], window) | LAST
+        anchors[shared] = digests(at[shared], window) | LAST
         new = np.ones(len(at), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
         self.anchors, self.doc, self.at = anchors[first], ids[doc[first]], at[first]
         self.lengths = np.diff(np.append(first, len(at))) + window - 1
         self.starts = self.at - (ends - sizes)[doc[first]]
-
-    def _digests(self, at: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        """Digests of the words in the given stretches."""
-        return (self.total[at + lengths] - self.total[at]) * self.inverse[at]
+        self.digests = digests(self.at, self.lengths) ^ self.lengths.astype(np.uint64)
+
+    @classmethod
+    def of_batch(cls, batch: pa.RecordBatch, window: int, frequent: np.ndarray) -> Runs:
+        """The runs of all documents of a batch, an id and a text each, cut from a few at a time."""
+        ids = batch.column(0).to_numpy()
+        order = np.argsort(ids, kind="stable")
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)[order]
+        slices = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CUT_BYTES)) + 1
+        texts = lambda part: batch.column(1).take(pa.array(part)).to_pylist()
+        parts = [cls(ids[part], texts(part), window, frequent) for part in np.split(order, slices)]
+        before = 0
+        for part in parts:
+            part.at += before
+            before += len(part.symbols)
+        runs = cls.__new__(cls)
+        for name in list(vars(parts[0])):
+            setattr(runs, name, np.concatenate([vars(part).pop(name) for part in parts]))
+        return runs
 
     def known_before(self) -> np.ndarray:
         """True for runs that a smaller document of the batch has word for word."""
-        digest = self._digests(self.at, self.lengths) ^ self.lengths.astype(np.uint64)
-        _, first, same = np.unique(digest, return_index=True, return_inverse=True)
+        _, first, same = np.unique(self.digests, return_index=True, return_inverse=True)
         return self.doc[first][same] < self.doc
 
 
@@ -231,30 +250,39 @@ def runs_by_shard(rows: DataFrame, window: int, shards: int, frequent: list[int]
     Rows with a negative shard hold intervals that are repeated within their batch.
     """
 
+    def sent(rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int32(), *[pa.binary()] * 5]
+        made = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+        return pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "kinds", "symbols"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = _marked(frequent)
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            order = np.argsort(ids, kind="stable")
-            runs = Runs(ids[order], batch.column(1).take(pa.array(order)).to_pylist(), window, marks)
+            runs = Runs.of_batch(batch, window, marks)
             known = runs.known_before()
             whole = _merged(runs.doc[known], runs.starts[known], (runs.starts + runs.lengths)[known])
             shard = (runs.anchors % np.uint64(shards)).astype(np.int32)
-            sent = np.flatnonzero(~known)
-            sent = sent[np.argsort(shard[sent], kind="stable")]
-            numbers, firsts = np.unique(shard[sent], return_index=True)
+            left = np.flatnonzero(~known)
+            left = left[np.argsort(shard[left], kind="stable")]
+            numbers, firsts = np.unique(shard[left], return_index=True)
             # Found already: spread over all tasks by negative numbers, which are no shards.
-            out = [(-1 - int(ids[:1].sum()) % shards, *(_packed(x.astype(np.int64)) for x in whole), b"", b"")]
-            for number, part in zip(numbers.tolist(), np.split(sent, firsts[1:]), strict=False):
+            first_id = int(batch.column(0).to_numpy()[:1].sum())
+            out = [(-1 - first_id % shards, *(_packed(x.astype(np.int64)) for x in whole), b"", b"")]
+            size = 0
+            for number, part in zip(numbers.tolist(), np.split(left, firsts[1:]), strict=False):
                 kinds, words = np.unique(
                     runs.symbols[_spread(runs.at[part], runs.lengths[part])], return_inverse=True
                 )
                 columns = runs.doc[part], runs.starts[part], runs.lengths[part]
-                numbers = (_packed(x.astype(np.int64)) for x in columns)
-                out.append((number, *numbers, _packed_ascending(kinds), _packed(words.astype(np.min_scalar_type(len(kinds))))))
-            types = [pa.int32(), *[pa.binary()] * 5]
-            made = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
-            yield pa.RecordBatch.from_arrays(made, ["shard", "docs", "starts", "lengths", "kinds", "symbols"])
+                packed = [_packed(x.astype(np.int64)) for x in columns]
+                packed += _packed_ascending(kinds), _packed(words.astype(np.min_scalar_type(len(kinds))))
+                out.append((number, *packed))
+                size += sum(map(len, packed))
+                if size >= SENT_BYTES:
+                    yield sent(out)
+                    out, size = [], 0
+            if out:
+                yield sent(out)
 
     return rows.mapInArrow(cut, RUNS)
 
