@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendkit.functions.missing import is_missing, nan_to_null
+from lendkit.operators.partitioning import ROWS_PER_TASK
 
 
 def count_where(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
@@ -179,9 +180,23 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
     A field differs when its values for the key, NULL counted as a value, are not all
     the same.  ``changed_fields`` lists them in table order, comma-separated ('' when the
-    repeats are exact copies).  Distinct rows are counted first (grouped on the whole
-    row, so a key shared by a large share of the table spreads by row content); the
-    per-key step uses only sums, counts, minima and maxima, which combine map-side.
+    repeats are exact copies).  Keys are counted first, so rows whose key occurs once are
+    not compared, and the others move once, to the task of their key.  Keys with more rows
+    than a task should get, and NULL, are compared apart, spread by row content.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = F.broadcast(counts.where(F.col("_rows") > ROWS_PER_TASK).select(key))  # few: each has many rows
+    several = counts.where(F.col("_rows").between(2, ROWS_PER_TASK)).select(key).hint("merge")
+    usual = df.join(frequent, key, "left_anti").join(several, key, "left_semi")
+    spread = df.join(frequent, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    return _compared_rows(usual, key).unionByName(_compared_rows(spread, key))
+
+
+def _compared_rows(df: DataFrame, key: str) -> DataFrame:
+    """``repeated_keys`` by comparing all rows.
+
+    Distinct rows are counted first (grouped on the whole row, so a frequent key can be
+    spread); the per-key step uses only sums, counts, minima and maxima, which combine map-side.
     """
     fields = [c for c in df.columns if c != key]
     versions = df.groupBy(key, *fields).agg(F.count(F.lit(1)).alias("_n"))
